@@ -309,7 +309,11 @@ def above_average_ticket(spark: SparkSession, store_dir: str) -> DataFrame:
     per_customer = counted.groupBy("customer_id").agg(
         F.sum("total").alias("c_sum"), F.count(F.lit(1)).alias("orders")
     )
-    above = per_customer.crossJoin(F.broadcast(overall)).where(
+    # Uncorrelated scalar subqueries: each runs once and feeds a literal.
+    above = per_customer.withColumns({
+        "all_sum": overall.select("all_sum").scalar(),
+        "all_n": overall.select("all_n").scalar(),
+    }).where(
         F.col("c_sum") * F.col("all_n").cast("decimal(20,0)")
         > F.col("all_sum") * F.col("orders").cast("decimal(20,0)")
     )
