@@ -42,3 +42,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
+
+
+def write_observed(df: DataFrame, path: str, metrics: dict, columns: list[str] | None = None,
+                   mode: str = "overwrite", partition_by: list[str] | None = None) -> dict:
+    """Write ``columns`` of a table; return metrics over ``df`` gathered by that same write."""
+    from pyspark.sql import Observation
+
+    observation = Observation()
+    observed = df.observe(observation, *[c.alias(n) for n, c in metrics.items()])
+    if columns:
+        observed = observed.select(*columns)
+    write_table(observed, path, mode, partition_by)
+    return dict(observation.get)
