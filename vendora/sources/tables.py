@@ -55,3 +55,53 @@ def write_observed(df: DataFrame, path: str, metrics: dict, columns: list[str] |
         observed = observed.select(*columns)
     write_table(observed, path, mode, partition_by)
     return dict(observation.get)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+class SnapshotTable:
+    """A table kept as numbered snapshots ``<root>/snap=00001``, ``snap=00002``, ...
+
+    Writers add the next snapshot; readers take the newest complete one (the
+    one with a ``_SUCCESS`` marker), so a failed write is simply ignored and the
+    previous snapshot stays the table.
+    """
+
+    PREFIX = "snap="
+
+    def __init__(self, spark: SparkSession, root: str, ddl: str):
+        self.spark, self.root, self.ddl = spark, root.rstrip("/"), ddl
+
+    def versions(self) -> list[int]:
+        fs, root = _fs(self.spark, self.root)
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(self.PREFIX):
+                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+                    status.getPath(), "_SUCCESS")
+                if fs.exists(marker):
+                    found.append(int(name[len(self.PREFIX):]))
+        return sorted(found)
+
+    def path_of(self, version: int) -> str:
+        return f"{self.root}/{self.PREFIX}{version:05d}"
+
+    def latest(self) -> DataFrame:
+        """The newest complete snapshot; an empty table when there is none."""
+        versions = self.versions()
+        if not versions:
+            return self.spark.createDataFrame([], struct_of(self.ddl))
+        return self.spark.read.schema(struct_of(self.ddl)).parquet(self.path_of(versions[-1]))
+
+    def write_next(self, df: DataFrame) -> str:
+        versions = self.versions()
+        path = self.path_of((versions[-1] if versions else 0) + 1)
+        write_table(df, path)
+        return path
