@@ -273,8 +273,9 @@ def replay_changes(dim: DataFrame, feed: DataFrame, spec: DimensionSpec = CUSTOM
     start = current.select(key, F.col("valid_from").alias("day"), *spec.attributes,
                            F.lit(0).alias("kind"))
     elements = start.unionByName(daily).withColumn(
-        "state", F.struct(F.col(key).alias("k"), *[F.col(t) for t in tracked]))
-    with_prev = neighbours(elements, [key, "kind", "day"], "state", lags=[1], blocks=blocks)
+        "tracked_values", F.struct(F.col(key).alias("k"), *[F.col(t) for t in tracked]))
+    with_prev = neighbours(elements, [key, "kind", "day"], "tracked_values", lags=[1],
+                           blocks=blocks)
     prev = F.col("lag_1")
     new_member = prev.isNull() | (prev["k"] != F.col(key))
     opens = (F.col("kind") == 1) & (

@@ -60,6 +60,15 @@ class Store:
         self.spark = spark
         self.store_dir = store_dir
 
+    def replacing(self, **tables: DataFrame) -> "Store":
+        """The same store with some tables replaced, e.g. by a micro-batch of new rows."""
+        other = Store(self.spark, self.store_dir)
+        other.__dict__.update(tables)
+        return other
+
+    def with_items(self, items: DataFrame) -> "Store":
+        return self.replacing(items=items)
+
     def table(self, name: str) -> DataFrame:
         return scan_table(self.spark, table_path(self.store_dir, name), STORE_SCHEMAS[name],
                           name=name)

@@ -105,3 +105,12 @@ class SnapshotTable:
         path = self.path_of((versions[-1] if versions else 0) + 1)
         write_table(df, path)
         return path
+
+    def write_version(self, df: DataFrame, version: int) -> str:
+        """Write (or rewrite) one numbered snapshot, for writers that number by batch."""
+        path = self.path_of(version)
+        write_table(df, path)
+        return path
+
+    def read_version(self, version: int) -> DataFrame:
+        return self.spark.read.schema(struct_of(self.ddl)).parquet(self.path_of(version))
