@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,8 +81,8 @@ def brute_force_replay(customers, changes):
         new = dict(id=member, name=ch[2], city=ch[3], state=ch[4], start=day, end=None)
         versions.append(new)
         current[member] = new
-    return sorted((v["id"], v["name"], v["city"], v["state"], v["start"], v["end"],
-                   v["end"] is None) for v in versions)
+    return Counter((v["id"], v["name"], v["city"], v["state"], v["start"], v["end"],
+                    v["end"] is None) for v in versions)
 
 
 def test_replay_matches_day_by_day(spark, odd_dir):
@@ -89,7 +90,7 @@ def test_replay_matches_day_by_day(spark, odd_dir):
     expected = brute_force_replay(
         [tuple(r) for r in s.customers.select("customer_id", "name", "city", "state").collect()],
         [tuple(r) for r in s.customer_updates.collect()])
-    got = sorted(tuple(r) for r in dimension_changes.scd2_replay_changes(spark, odd_dir).collect())
+    got = Counter(tuple(r) for r in dimension_changes.scd2_replay_changes(spark, odd_dir).collect())
     assert got == expected
 
 

@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from ..sources.workspace import materialize
+
 BLOCK = "_blk"
 _GROUP = "_grp"
 
@@ -55,7 +57,7 @@ def with_blocks(df: DataFrame, sort_keys: Sequence, blocks: int | None = None) -
     n = blocks or default_blocks(df)
     keys = [_col(k) for k in sort_keys]
     tagged = df.repartitionByRange(n, *keys).withColumn(BLOCK, F.spark_partition_id())
-    return tagged.checkpoint(eager=True)
+    return materialize(tagged)
 
 
 def prefix_sums(df: DataFrame, order: Sequence, values: Mapping[str, Column],

@@ -23,7 +23,7 @@ from ..operators.ordering import neighbours, sequence_numbers
 from ..sources.journal import report
 from ..sources.store import Store, conform
 from ..sources.tables import SnapshotTable, append_table, read_table
-from ..sources.workspace import new_run_folder
+from ..sources.workspace import materialize, new_run_folder
 
 INITIAL_FROM = dt.date(2025, 6, 30)
 
@@ -63,8 +63,8 @@ def merge_customer_upsert(spark: SparkSession, store_dir: str, as_of="2026-01-01
     """Merge the latest customer changes: update location of matched rows, insert new members."""
     s = Store(spark, store_dir)
     target = initial_versions(customer_members(s), CUSTOMER_DIM, INITIAL_FROM)
-    merged = merge_upsert(target, latest_customer_changes(s), CUSTOMER_DIM, as_of,
-                          update=("city", "state")).checkpoint(eager=True)
+    merged = materialize(merge_upsert(target, latest_customer_changes(s), CUSTOMER_DIM, as_of,
+                                      update=("city", "state")))
     counts = {r["action"]: r["count"] for r in merged.groupBy("action").count().collect()}
     saved = _save(spark, CUSTOMER_DIM, merged, out_dir, "merge_customer_upsert")
     report("merge_customer_upsert", actions=counts)
@@ -127,8 +127,7 @@ def scd1_customer_overwrite(spark: SparkSession, store_dir: str,
     """Overwrite current customer attributes with the latest change per key; no history."""
     s = Store(spark, store_dir)
     dim = initial_versions(customer_members(s), CUSTOMER_DIM, INITIAL_FROM)
-    changed = scd1_overwrite(dim, latest_customer_changes(s), CUSTOMER_DIM) \
-        .checkpoint(eager=True)
+    changed = materialize(scd1_overwrite(dim, latest_customer_changes(s), CUSTOMER_DIM))
     saved = _save(spark, CUSTOMER_DIM, changed.drop("overwritten"), out_dir, "scd1_customer")
     result = saved.join(changed.select("customer_sk", "overwritten"), "customer_sk")
     return conform(result, "customer_id bigint, name string, city string, state string, "

@@ -131,8 +131,9 @@ def order_counts(orders: DataFrame) -> DataFrame:
 def orders_per_customer(spark: SparkSession, store_dir: str) -> DataFrame:
     """Every customer with the number and sum of their orders, zero when none."""
     s = Store(spark, store_dir)
-    joined = s.customers.select("customer_id", "name").join(
-        order_counts(s.orders), "customer_id", "left"
+    # Aggregated orders on the left, every customer kept from the right.
+    joined = order_counts(s.orders).join(
+        s.customers.select("customer_id", "name"), "customer_id", "right"
     )
     return conform(
         joined.withColumn("orders", F.coalesce("orders", F.lit(0))),

@@ -22,7 +22,7 @@ from ..operators.latest import distinct_by
 from ..sources.journal import report
 from ..sources.store import Store, conform
 from ..sources.tables import append_table, read_table, write_table
-from ..sources.workspace import new_run_folder
+from ..sources.workspace import materialize, new_run_folder
 
 OUTCOME_COLUMNS = ("request_id bigint, order_id bigint, accepted boolean, reason string, "
                    "total decimal(10,2), item_id bigint")
@@ -92,8 +92,8 @@ def register_sales(spark: SparkSession, store_dir: str, as_of="2026-01-01",
     s = Store(spark, store_dir)
     out = out_dir or new_run_folder(spark, "register_sales")
     day = as_date(as_of)
-    decided = sale_outcomes(s.sale_requests, s.orders, s.items, s.customers, s.products) \
-        .checkpoint(eager=True)
+    decided = materialize(
+        sale_outcomes(s.sale_requests, s.orders, s.items, s.customers, s.products))
     accepted = decided.where("accepted")
     new_orders = accepted.select(
         "order_id", "customer_id", F.lit(day).alias("order_date"),
@@ -173,8 +173,8 @@ def validate_sale_batch(spark: SparkSession, store_dir: str, mode: str = "quaran
     is quarantined, and nothing is written.
     """
     s = Store(spark, store_dir)
-    checked = validation_reasons(s.sale_requests, s.orders, s.customers, s.products) \
-        .checkpoint(eager=True)
+    checked = materialize(
+        validation_reasons(s.sale_requests, s.orders, s.customers, s.products))
     columns = [c for c in s.sale_requests.columns]
     if mode == "reject":
         failing = checked.where(~F.col("accepted")).count()

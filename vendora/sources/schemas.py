@@ -70,7 +70,7 @@ WAREHOUSE_SCHEMAS: dict[str, str] = {
     ),
     "fact_sales": (
         "sale_sk bigint, customer_sk bigint, product_sk bigint, date_sk int, "
-        "order_id bigint, quantity int, amount decimal(10,2), loaded_on date"
+        "order_id bigint, quantity int, amount decimal(10,2), loaded_on date, sale_month int"
     ),
 }
 

@@ -47,7 +47,9 @@ def stream_fact_append(spark: SparkSession, store_dir: str, as_of="2026-01-01",
         found, missing = resolve_keys(attributed, customers, products, calendar)
         earlier = read_table(spark, fact_path, fact_ddl).where(F.col(BATCH) != batch_id)
         keyed = next_keys(found, ["order_id", "product_id", "quantity", "amount"], "sale_sk",
-                          existing=earlier).withColumn("loaded_on", F.lit(None).cast("date"))
+                          existing=earlier).withColumns({
+            "loaded_on": F.lit(None).cast("date"),
+            "sale_month": F.floor(F.col("date_sk") / 100).cast("int")})
         write_batch(conform(keyed, FACT), fact_path, batch_id)
         write_batch(missing, side_path, batch_id)
 

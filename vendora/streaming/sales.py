@@ -12,7 +12,7 @@ from ..plans.sales import LINE_COLUMNS, ORDER_COLUMNS, OUTCOME_COLUMNS, sale_out
 from ..sources.journal import report
 from ..sources.store import Store, conform
 from ..sources.tables import read_table
-from ..sources.workspace import new_run_folder
+from ..sources.workspace import materialize, new_run_folder
 from .common import BATCH, run_until_caught_up, stream_table, write_batch
 
 
@@ -44,8 +44,8 @@ def stream_sale_registration(spark: SparkSession, store_dir: str, as_of="2026-01
         orders = store.orders.select("order_id").unionByName(
             earlier("store_orders").select("order_id"))
         items = store.items.select("item_id").unionByName(earlier("order_items").select("item_id"))
-        decided = sale_outcomes(fresh, orders, items, store.customers, store.products) \
-            .checkpoint(eager=True)
+        decided = materialize(
+            sale_outcomes(fresh, orders, items, store.customers, store.products))
         accepted = decided.where("accepted")
         new_orders = accepted.select(
             "order_id", "customer_id", F.lit(day).alias("order_date"),
