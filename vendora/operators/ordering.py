@@ -156,9 +156,31 @@ def _block_offsets(ranged: DataFrame, names: list[str], grouped: bool) -> DataFr
 
 def sequence_numbers(df: DataFrame, order: Sequence, out: str = "seq",
                      partition_by: Sequence[str] = (), blocks: int | None = None) -> DataFrame:
-    """1, 2, 3... in ``order`` within each group (globally without groups)."""
-    return prefix_sums(df, order, {out: F.lit(1)}, partition_by, blocks) \
-        .withColumn(out, F.col(out).cast("long"))
+    """1, 2, 3... in ``order`` within each group (globally without groups).
+
+    Without groups no window is needed: the checkpointed blocks are sorted
+    inside, so a row's position in its block is its place in the partition
+    (``monotonically_increasing_id`` holds the partition in its upper bits
+    and the row's index in the lower 33), and one count per block gives the
+    offsets.  ``order`` must be unique for the numbering to be stable.
+    """
+    if partition_by:
+        return prefix_sums(df, order, {out: F.lit(1)}, partition_by, blocks) \
+            .withColumn(out, F.col(out).cast("long"))
+    order_cols = [_col(c) for c in order]
+    n = blocks or default_blocks(df)
+    tagged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols) \
+        .withColumn(BLOCK, F.spark_partition_id())
+    ranged = materialize(tagged)
+    in_block = F.monotonically_increasing_id() - F.shiftleft(F.col(BLOCK).cast("long"), 33) + 1
+    local = ranged.withColumn("_rn", in_block)
+    counts = ranged.groupBy(BLOCK).agg(F.count(F.lit(1)).alias("_n"))
+    before = W.orderBy(BLOCK).rowsBetween(W.unboundedPreceding, -1)
+    # One row per block: a window over at most ``blocks`` rows.
+    starts = counts.select(BLOCK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    numbered = local.join(F.broadcast(starts), BLOCK).withColumn(
+        out, (F.col("_start") + F.col("_rn")).cast("long"))
+    return numbered.drop(BLOCK, "_rn", "_start")
 
 
 def neighbours(df: DataFrame, order: Sequence, value: str, lags: Sequence[int] = (1,),
