@@ -166,3 +166,23 @@ def test_registration_matches_one_at_a_time(spark, store):
 def test_validation_reject_mode_refuses_the_batch(spark, store):
     with pytest.raises(sales.BatchRejected):
         sales.validate_sale_batch(spark, store, mode="reject")
+
+
+def test_rerun_of_a_batch_registers_each_sale_once(spark, store, tmp_path):
+    out = str(tmp_path / "sales")
+    first = {r.request_id: r.reason for r in sales.register_sales(spark, store, out_dir=out).collect()}
+    again = {r.request_id: r.reason for r in sales.register_sales(spark, store, out_dir=out).collect()}
+    assert first == again
+    orders = sales.registered(spark, out, "store_orders", sales.ORDER_COLUMNS)
+    lines = sales.registered(spark, out, "order_items", sales.LINE_COLUMNS)
+    assert orders.count() == orders.select("order_id").distinct().count() == 3
+    assert orders.select("order_id").exceptAll(lines.select("order_id")).count() == 0
+
+
+def test_uncommitted_batch_is_not_seen(spark, store, tmp_path):
+    from vendora.sources.tables import write_batch
+
+    out = str(tmp_path / "sales")
+    half = spark.createDataFrame([(9999, 1, None, "approved", None, None)], sales.ORDER_COLUMNS)
+    write_batch(half, f"{out}/store_orders", 7)
+    assert sales.registered(spark, out, "store_orders", sales.ORDER_COLUMNS).count() == 0

@@ -21,7 +21,7 @@ from ..operators.checks import first_reason, reasons_column
 from ..operators.latest import distinct_by
 from ..sources.journal import report
 from ..sources.store import Store, conform
-from ..sources.tables import append_table, read_table, write_table
+from ..sources.tables import BATCH, append_table, read_table, write_batch, write_table
 from ..sources.workspace import materialize, new_run_folder
 
 OUTCOME_COLUMNS = ("request_id bigint, order_id bigint, accepted boolean, reason string, "
@@ -79,21 +79,37 @@ def sale_outcomes(requests: DataFrame, orders: DataFrame, items: DataFrame,
     )
 
 
+def registered(spark: SparkSession, folder: str, table: str, ddl: str,
+               exclude_batch: int | None = None) -> DataFrame:
+    """Rows a registration folder added to ``table``, from committed batches only."""
+    rows = read_table(spark, f"{folder}/{table}", f"{ddl}, {BATCH} bigint")
+    committed = read_table(spark, f"{folder}/committed_batches", f"{BATCH} bigint")
+    if exclude_batch is not None:
+        committed = committed.where(F.col(BATCH) != exclude_batch)
+    return rows.join(F.broadcast(committed.distinct()), BATCH, "left_semi")
+
+
 def register_sales(spark: SparkSession, store_dir: str, as_of="2026-01-01",
-                   out_dir: str | None = None, orders_path: str | None = None,
-                   items_path: str | None = None) -> DataFrame:
-    """Register a batch of one-line sales; append orders and lines, write rejections.
-
-    ``orders_path`` and ``items_path`` name the tables to append to; by default
-    they are folders of the run, holding only what this batch adds.  The
-    decided batch is checkpointed first, so the orders and the lines appended
-    come from one and the same decision.
+                   out_dir: str | None = None, batch_id: int | None = None) -> DataFrame:
+    """Register a batch of one-line sales: add orders and their lines, keep rejections.
+
+    The batch's new orders, new lines and rejected requests are written into
+    the batch's own partition (``batch_id``, by default the as_of date as
+    yyyyMMdd) of three tables in ``out_dir``, and the batch is marked
+    committed last.  Readers take committed batches only, so an order is
+    never seen without its line; a rerun of the same batch ignores its own
+    earlier attempt when it checks which orders exist and replaces it, so a
+    stop at any point leaves nothing half-registered.
     """
     s = Store(spark, store_dir)
     out = out_dir or new_run_folder(spark, "register_sales")
     day = as_date(as_of)
-    decided = materialize(
-        sale_outcomes(s.sale_requests, s.orders, s.items, s.customers, s.products))
+    batch = batch_id if batch_id is not None else day.year * 10000 + day.month * 100 + day.day
+    orders = s.orders.select("order_id").unionByName(
+        registered(spark, out, "store_orders", ORDER_COLUMNS, batch).select("order_id"))
+    items = s.items.select("item_id").unionByName(
+        registered(spark, out, "order_items", LINE_COLUMNS, batch).select("item_id"))
+    decided = materialize(sale_outcomes(s.sale_requests, orders, items, s.customers, s.products))
     accepted = decided.where("accepted")
     new_orders = accepted.select(
         "order_id", "customer_id", F.lit(day).alias("order_date"),
@@ -102,10 +118,12 @@ def register_sales(spark: SparkSession, store_dir: str, as_of="2026-01-01",
     )
     new_lines = accepted.select("item_id", "order_id", "product_id", "quantity",
                                 F.col("price").alias("unit_price"))
-    append_table(conform(new_orders, ORDER_COLUMNS), orders_path or f"{out}/store_orders")
-    append_table(conform(new_lines, LINE_COLUMNS), items_path or f"{out}/order_items")
-    write_table(decided.where(~F.col("accepted")), f"{out}/rejected_requests")
-    report("register_sales", folder=out)
+    write_batch(conform(new_orders, ORDER_COLUMNS), f"{out}/store_orders", batch)
+    write_batch(conform(new_lines, LINE_COLUMNS), f"{out}/order_items", batch)
+    write_batch(decided.where(~F.col("accepted")), f"{out}/rejected_requests", batch)
+    append_table(spark.createDataFrame([(batch,)], f"{BATCH} bigint"),
+                 f"{out}/committed_batches")
+    report("register_sales", folder=out, batch_id=batch)
     return conform(decided, OUTCOME_COLUMNS)
 
 

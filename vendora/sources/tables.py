@@ -44,6 +44,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+BATCH = "batch_id"
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch's rows into its own ``batch_id`` partition, replacing an earlier attempt."""
+    from pyspark.sql import functions as F
+
+    (df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
+
+
 def write_observed(df: DataFrame, path: str, metrics: dict, columns: list[str] | None = None,
                    mode: str = "overwrite", partition_by: list[str] | None = None) -> dict:
     """Write ``columns`` of a table; return metrics over ``df`` gathered by that same write."""
