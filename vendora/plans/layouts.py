@@ -52,8 +52,13 @@ WHERE status = 'pending' AND order_date BETWEEN DATE '2025-11-01' AND DATE '2025
 
 
 def write_orders_covering(spark: SparkSession, store_dir: str, customer_id: int = 1000000,
-                          buckets: int = 8, out_dir: str | None = None) -> DataFrame:
-    """Keep a narrow copy of orders bucketed by customer; answer one customer's lookup."""
+                          buckets: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Keep a narrow copy of orders bucketed by customer; answer one customer's lookup.
+
+    The bucket count defaults to the session's shuffle partitions, so it grows
+    with the cluster the copy is written for.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     folder = out_dir or new_run_folder(spark, "orders_covering")
     table = f"orders_by_customer_{uuid.uuid4().hex[:10]}"
     write_covering(Store(spark, store_dir).orders, table, f"{folder}/orders_by_customer",

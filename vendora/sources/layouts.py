@@ -38,9 +38,12 @@ def write_partitioned(df: DataFrame, path: str, by: str, sort: list[str]) -> str
     files keep the column itself, exactly as stored.
     """
     part = partition_value_column(by)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     with_part = df.withColumn(part, F.concat(F.lit(PARTITION_PREFIX), F.col(by)))
-    with_part.repartition(part).sortWithinPartitions(part, *sort).write.mode("overwrite") \
-        .partitionBy(part).parquet(path)
+    # Range-partitioning on (value, sort) spreads a frequent value over many
+    # tasks, each writing a date-ordered file into that value's folder.
+    with_part.repartitionByRange(n, part, *sort).sortWithinPartitions(part, *sort) \
+        .write.mode("overwrite").partitionBy(part).parquet(path)
     return path
 
 
