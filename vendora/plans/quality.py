@@ -279,26 +279,36 @@ AUDIT_STORE_TABLES_SQL = _audit_sql()
 
 
 def _profile(store: Store, tables: list[str], approx: bool) -> DataFrame:
+    """Per column: NULLs, longest text and distinct values, in one scan per table.
+
+    Each row is unfolded into (column, value-as-text) cells and the cells are
+    aggregated grouped by column name, so there is one distinct-count
+    expression however many columns the table has (each HyperLogLog++ sketch
+    is a wide aggregation buffer) and the partial aggregates combine
+    map-side.  Values compare exactly: two values are equal as text exactly
+    when they are equal in their own type.
+    """
     frames = []
     for t in tables:
         df = store.table(t)
         fields = df.schema.fields
-        stats = []
-        for f in fields:
-            c = F.col(f.name)
-            stats.append(F.count_if(c.isNull()))
-            if f.dataType.simpleString() == "string":
-                stats.append(F.max(F.length(c)))
-            else:
-                stats.append(F.lit(None).cast("int"))
-            stats.append(F.approx_count_distinct(c, 0.01).cast("double") if approx
-                         else F.countDistinct(c))
-        agg = df.agg(*[s.alias(f"v{i}") for i, s in enumerate(stats)])
-        triples = ", ".join(f"'{f.name}', v{3 * i}, v{3 * i + 1}, v{3 * i + 2}"
-                            for i, f in enumerate(fields))
-        frames.append(agg.selectExpr(
-            f"'{t}' AS table_name",
-            f"stack({len(fields)}, {triples}) AS (column_name, nulls, max_length, distinct)",
+        strings = [f.name for f in fields if f.dataType.simpleString() == "string"]
+        cells = F.explode(F.array(*[
+            F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("v"))
+            for f in fields
+        ]))
+        distinct = (F.approx_count_distinct("cell.v", 0.01).cast("double") if approx
+                    else F.countDistinct("cell.v"))
+        per_column = df.select(cells.alias("cell")).groupBy("cell.column_name").agg(
+            F.count_if(F.col("cell.v").isNull()).alias("nulls"),
+            F.max(F.length("cell.v")).alias("_longest"),
+            distinct.alias("distinct"),
+        )
+        frames.append(per_column.select(
+            F.lit(t).alias("table_name"), "column_name", "nulls",
+            F.when(F.col("column_name").isin(*strings), F.col("_longest")).cast("int")
+            .alias("max_length"),
+            "distinct",
         ))
     return _union(frames)
 
