@@ -94,6 +94,19 @@ def test_replay_matches_day_by_day(spark, odd_dir):
     assert got == expected
 
 
+def test_dimension_as_of_a_day(spark, odd_dir):
+    s = Store(spark, odd_dir)
+    versions = brute_force_replay(
+        [tuple(r) for r in s.customers.select("customer_id", "name", "city", "state").collect()],
+        [tuple(r) for r in s.customer_updates.collect()])
+    day = dt.date(2025, 10, 1)
+    expected = Counter((v[0], v[1], v[2], v[3], v[4]) for v in versions.elements()
+                       if v[4] <= day and (v[5] is None or v[5] >= day))
+    got = Counter(tuple(r) for r in dimension_changes.dimension_as_of(spark, odd_dir).collect())
+    assert got == expected
+    assert sum(got.values()) == len({k[0] for k in got})
+
+
 def test_streamed_changes_match_the_replay(spark, tiny_dir):
     streamed = stream_customers.stream_customer_scd2(spark, tiny_dir).drop("customer_sk")
     replayed = dimension_changes.scd2_replay_changes(spark, tiny_dir)

@@ -319,3 +319,18 @@ def scd2_replay_changes(spark: SparkSession, store_dir: str, out_dir: str | None
     report("scd2_replay_changes", snapshot=path)
     return conform(table.latest(), "customer_id bigint, name string, city string, state string, "
                                    "valid_from date, valid_to date, is_current boolean")
+
+
+def dimension_as_of(spark: SparkSession, store_dir: str, day="2025-10-01",
+                    out_dir: str | None = None) -> DataFrame:
+    """The customer dimension as it stood on ``day``, from the day-by-day replayed history.
+
+    One row per customer with a version valid that day (valid_from <= day and
+    valid_to NULL or >= day): the location the warehouse would have shown.
+    """
+    on = as_date(day)
+    history = scd2_replay_changes(spark, store_dir, out_dir)
+    valid = history.where((F.col("valid_from") <= F.lit(on))
+                          & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.lit(on))))
+    return conform(valid, "customer_id bigint, name string, city string, state string, "
+                          "valid_from date")
