@@ -104,3 +104,22 @@ def test_empty_dimension_starts_at_one(spark):
     fresh = spark.createDataFrame([(3,), (1,), (2,)], "member long")
     keyed = next_keys(fresh, ["member"], "sk", existing=empty).toPandas().sort_values("member")
     assert list(keyed.sk) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("blocks", [4, 7])
+def test_neighbours_across_tiny_and_empty_blocks(spark, blocks):
+    pdf = pd.DataFrame({"id": [5, 1, 9, 3, 7], "v": [50.0, 10.0, None, 30.0, 70.0]})
+    df = spark.createDataFrame(pdf, "id long, v double")
+    got = neighbours(df, ["id"], "v", lags=[1, 2], leads=[1, 2], blocks=blocks).toPandas()
+    got = got.sort_values("id").reset_index(drop=True)
+    ordered = pdf.sort_values("id").reset_index(drop=True)
+    for name, shift in [("lag_1", 1), ("lag_2", 2), ("lead_1", -1), ("lead_2", -2)]:
+        want = ordered["v"].shift(shift).astype(float)
+        have = got[name].astype(float)
+        assert ((want.isna() & have.isna()) | ((want - have).abs() < 1e-9)).all(), name
+
+
+def test_running_sum_across_tiny_blocks(spark):
+    df = spark.createDataFrame([(i, float(i)) for i in range(1, 6)], "id long, v double")
+    got = prefix_sums(df, ["id"], {"run": F.col("v")}, blocks=8).orderBy("id").toPandas()
+    assert list(got.run) == [1.0, 3.0, 6.0, 10.0, 15.0]
