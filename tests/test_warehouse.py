@@ -129,3 +129,27 @@ def test_calendar_covers_every_day(spark, as_of):
     assert cal.count() == 1096
     assert cal.where("date = DATE'2024-12-31'").count() == 1
     assert cal.where("date_sk = 20240229").first()["weekday_name"] == "Thursday"
+
+
+def test_daily_change_log_rebuilds_each_day(spark, odd_dir, tmp_path):
+    s = Store(spark, odd_dir)
+    root = str(tmp_path / "replay")
+    final = dimension_changes.scd2_replay_changes(spark, odd_dir, out_dir=root)
+    log = spark.read.parquet(f"{root}/daily_changes")
+    opened = log.where("change = 'opened'")
+    closed = log.where("change = 'closed'")
+    assert opened.count() == final.count() - s.customers.count()
+    assert closed.count() == final.where("NOT is_current").count()
+    from vendora.sources.tables import SnapshotTable
+
+    versions = SnapshotTable(spark, f"{root}/dim_customer", CUSTOMER_DIM.ddl).latest()
+    day = F.lit(dt.date(2025, 10, 1))
+    initial = versions.join(opened.select("customer_sk"), "customer_sk", "left_anti")
+    rebuilt = (initial.select("customer_sk").unionByName(
+        opened.where(F.col("applied_day") <= day).select("customer_sk"))
+        .join(closed.where(F.col("applied_day") <= day).select("customer_sk"), "customer_sk",
+              "left_anti"))
+    valid = versions.where((F.col("valid_from") <= day)
+                        & (F.col("valid_to").isNull() | (F.col("valid_to") >= day)))
+    assert rebuilt.exceptAll(valid.select("customer_sk")).count() == 0
+    assert valid.select("customer_sk").exceptAll(rebuilt).count() == 0

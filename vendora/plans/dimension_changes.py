@@ -299,11 +299,31 @@ def replay_changes(dim: DataFrame, feed: DataFrame, spec: DimensionSpec = CUSTOM
     return conform(history, spec.ddl).unionByName(conform(replayed, spec.ddl))
 
 
+def daily_changes(before: DataFrame, after: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The versions a replay opened and closed, each tagged with the day it was applied.
+
+    Folding the events of the days up to ``d`` onto ``before`` gives the
+    dimension as it stood after day ``d``, so the log records every day's
+    state at a cost that follows the number of changes, not the dimension.
+    """
+    sk = spec.surrogate
+    opened = after.join(before.select(sk), sk, "left_anti").withColumns({
+        "change": F.lit("opened"), "applied_day": F.col("valid_from")})
+    was_open = before.where(F.col("valid_to").isNull()).select(sk)
+    closed_now = after.where(F.col("valid_to").isNotNull())
+    closed = closed_now.join(before.select(sk), sk, "left_anti").unionByName(
+        closed_now.join(was_open, sk, "left_semi")).withColumns({
+            "change": F.lit("closed"), "applied_day": F.date_add("valid_to", 1)})
+    return opened.unionByName(closed)
+
+
 def scd2_replay_changes(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the whole customer feed day by day into the type 2 customer dimension.
 
     The replayed dimension is written as a snapshot together with the last
-    applied day; a later run continues with the days after it.
+    applied day; a later run continues with the days after it.  The versions
+    opened and closed on each applied day go to ``daily_changes``, one folder
+    per day, so the state after every day can be read back.
     """
     s = Store(spark, store_dir)
     root = out_dir or new_run_folder(spark, "scd2_replay")
@@ -312,8 +332,12 @@ def scd2_replay_changes(spark: SparkSession, store_dir: str, out_dir: str | None
     last = progress.agg(F.max("day")).first()[0]
     dim = table.latest() if last is not None else initial_versions(
         customer_members(s), CUSTOMER_DIM, INITIAL_FROM)
-    replayed = replay_changes(dim, s.customer_updates, after=last)
+    replayed = materialize(replay_changes(dim, s.customer_updates, after=last))
     path = table.write_next(replayed)
+    events = daily_changes(dim, replayed, CUSTOMER_DIM)
+    (events.repartition("applied_day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("applied_day")
+     .parquet(f"{root}/daily_changes"))
     through = s.customer_updates.agg(F.to_date(F.max("changed_at")).alias("day"))
     append_table(through, f"{root}/replayed_through")
     report("scd2_replay_changes", snapshot=path)
