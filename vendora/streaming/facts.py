@@ -12,9 +12,9 @@ from ..plans.warehouse import (Warehouse, ensure_calendar, load_members, resolve
 from ..sources.journal import report
 from ..sources.schemas import WAREHOUSE_SCHEMAS
 from ..sources.store import Store, conform
-from ..sources.tables import read_table
+from ..sources.tables import BATCH, read_table, write_batch
 from ..sources.workspace import new_run_folder
-from .common import BATCH, run_until_caught_up, stream_table, write_batch
+from .common import run_until_caught_up, stream_table
 
 FACT = WAREHOUSE_SCHEMAS["fact_sales"]
 

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.journal import report
-from ..sources.schemas import WAREHOUSE_SCHEMAS
 from ..sources.store import Store, conform
-from ..sources.tables import SnapshotTable, read_table
+from ..sources.tables import BATCH, SnapshotTable, read_table, write_batch
 from ..sources.workspace import new_run_folder
-from .common import BATCH, run_until_caught_up, stream_table, write_batch
+from .common import run_until_caught_up, stream_table
 
 STAGED = ("order_id bigint, customer_id bigint, customer_name string, order_date date, "
           "status string, total decimal(10,2)")

@@ -11,9 +11,9 @@ from ..functions.dates import as_date
 from ..plans.sales import LINE_COLUMNS, ORDER_COLUMNS, OUTCOME_COLUMNS, sale_outcomes
 from ..sources.journal import report
 from ..sources.store import Store, conform
-from ..sources.tables import read_table
+from ..sources.tables import BATCH, read_table, write_batch
 from ..sources.workspace import materialize, new_run_folder
-from .common import BATCH, run_until_caught_up, stream_table, write_batch
+from .common import run_until_caught_up, stream_table
 
 
 def stream_sale_registration(spark: SparkSession, store_dir: str, as_of="2026-01-01",
