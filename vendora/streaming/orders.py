@@ -19,10 +19,13 @@ def stream_stage_orders(spark: SparkSession, store_dir: str, out_dir: str | None
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stage orders of existing customers as the order extract grows, each order once.
 
-    Every micro-batch is joined with the static customer table and anti-joined
-    with the orders staged by earlier batches; late rows (created long after
-    their order date) are staged like any other.  The batch lands in its own
-    partition, so a replayed batch replaces its earlier attempt.
+    Repeated order ids are dropped by the stream's own deduplication state
+    (``dropDuplicates`` on order_id), which is partitioned across executors
+    and saved with the checkpoint, so no batch re-reads the staged table.  Each
+    micro-batch is joined with the static customer table; late rows (created
+    long after their order date) are staged like any other.  The batch lands
+    in its own partition, so a replayed batch replaces its earlier attempt.
+    For very large histories give the session the RocksDB state store.
     """
     store = Store(spark, store_dir)
     root = out_dir or new_run_folder(spark, "stream_stage_orders")
@@ -30,14 +33,11 @@ def stream_stage_orders(spark: SparkSession, store_dir: str, out_dir: str | None
     customers = store.customers.select("customer_id", F.col("name").alias("customer_name"))
 
     def stage_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_table(spark, path, f"{STAGED}, {BATCH} bigint").where(
-            F.col(BATCH) != batch_id)
-        fresh = (batch.dropDuplicates(["order_id"]).join(customers, "customer_id")
-                 .join(earlier.select("order_id"), "order_id", "left_anti"))
-        write_batch(conform(fresh, STAGED), path, batch_id)
-
-    run_until_caught_up(stream_table(spark, store_dir, "store_orders", max_files_per_trigger),
-                        stage_batch, f"{root}/_checkpoint", "stage_orders")
+        write_batch(conform(batch.join(customers, "customer_id"), STAGED), path, batch_id)
+
+    orders = stream_table(spark, store_dir, "store_orders", max_files_per_trigger) \
+        .dropDuplicates(["order_id"])
+    run_until_caught_up(orders, stage_batch, f"{root}/_checkpoint", "stage_orders")
     report("stream_stage_orders", table=path)
     return conform(read_table(spark, path, f"{STAGED}, {BATCH} bigint"), STAGED)
 
