@@ -153,3 +153,12 @@ def test_daily_change_log_rebuilds_each_day(spark, odd_dir, tmp_path):
                         & (F.col("valid_to").isNull() | (F.col("valid_to") >= day)))
     assert rebuilt.exceptAll(valid.select("customer_sk")).count() == 0
     assert valid.select("customer_sk").exceptAll(rebuilt).count() == 0
+
+
+def test_repeated_staging_day_reports_nothing_inserted(spark, tiny_dir):
+    from vendora.sources.journal import recent_reports
+
+    star.stage_new_orders(spark, tiny_dir, out_dir=tempfile.mkdtemp())
+    runs = [r for r in recent_reports if r["job"] == "stage_new_orders"][-32:]
+    assert [r["day"] for r in runs][-1] == "2025-03-05" and runs[-1]["inserted"] == 0
+    assert runs[4]["day"] == "2025-03-05" and runs[4]["inserted"] > 0
