@@ -9,7 +9,9 @@ in one task.  The operators here work in two levels instead:
    the bounds).  A hot group is spread over as many blocks as its rows need,
    because the order columns inside the group split it further.
 2. Inside each block an ordinary window (partitioned by block, and group)
-   computes local running values.
+   computes local running values.  Plain numbering without groups needs no
+   window at all: the checkpointed blocks are sorted inside, so a row's
+   position in its partition is its local number.
 3. One small row per block (its totals and its last group) is turned into
    per-block offsets with a window over at most ``blocks`` rows, broadcast
    back, and added to the local values.
