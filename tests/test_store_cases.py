@@ -186,3 +186,17 @@ def test_uncommitted_batch_is_not_seen(spark, store, tmp_path):
     half = spark.createDataFrame([(9999, 1, None, "approved", None, None)], sales.ORDER_COLUMNS)
     write_batch(half, f"{out}/store_orders", 7)
     assert sales.registered(spark, out, "store_orders", sales.ORDER_COLUMNS).count() == 0
+
+
+def test_append_into_a_writable_orders_table(spark, store, tmp_path):
+    from vendora.sources.store import Store
+
+    target = str(tmp_path / "orders")
+    Store(spark, store).orders.write.parquet(target)
+    got = rows_by(changes.append_orders_with_defaults(spark, store, orders_path=target),
+                  "order_id")
+    assert len(got) == 11 + 5
+    assert got[5000]["customer_id"] == 1 and got[5001]["customer_id"] == 888
+    assert all(got[i]["status"] == "pending" and got[i]["total"] is None
+               for i in (5000, 5001, 5002, 5003, 5004))
+    assert got[100]["status"] == "delivered"

@@ -147,13 +147,15 @@ FROM store_orders
 
 
 def append_orders_with_defaults(spark: SparkSession, store_dir: str,
-                                run_at="2026-01-01 00:00:00",
-                                out_dir: str | None = None) -> DataFrame:
+                                run_at="2026-01-01 00:00:00", out_dir: str | None = None,
+                                orders_path: str | None = None) -> DataFrame:
     """Append an order per new order_id of the sale requests, omitted columns defaulted.
 
-    The orders table is first copied into the run folder (the store folder is
-    an extract and stays untouched); the new rows are then appended to that
-    copy, and the returned rows are the copy as read back.
+    Only the new rows are written: appended to ``orders_path`` when the orders
+    table lives in a writable folder, otherwise to an extension folder of the
+    run beside the read-only store extract.  The returned rows are the whole
+    table after the append (the appended table read back, or the extract plus
+    its extension), so no existing row is ever copied.
     """
     s = Store(spark, store_dir)
     fresh = (
@@ -162,13 +164,14 @@ def append_orders_with_defaults(spark: SparkSession, store_dir: str,
         .agg(F.min_by(F.struct("customer_id", "requested_at"), F.col("request_id")).alias("r"))
         .select("order_id", "r.customer_id", F.to_date("r.requested_at").alias("order_date"))
     )
-    columns = columns_of(STORE_SCHEMAS["store_orders"])
-    rows = with_defaults(fresh, columns, {**ORDER_DEFAULTS, "created_at": _ts(run_at)})
-    path = f"{out_dir or new_run_folder(spark, 'append_orders')}/store_orders"
-    write_table(s.orders, path)
+    ddl = STORE_SCHEMAS["store_orders"]
+    rows = with_defaults(fresh, columns_of(ddl), {**ORDER_DEFAULTS, "created_at": _ts(run_at)})
+    path = orders_path or f"{out_dir or new_run_folder(spark, 'append_orders')}/store_orders"
     append_table(rows, path)
     report("append_orders_with_defaults", table=path)
-    return conform(read_table(spark, path), STORE_SCHEMAS["store_orders"])
+    if orders_path:
+        return conform(read_table(spark, path, ddl), ddl)
+    return conform(s.orders.unionByName(read_table(spark, path, ddl)), ddl)
 
 
 APPEND_ORDERS_WITH_DEFAULTS_SQL = """
