@@ -3,7 +3,8 @@
 Jobs that write (staging, dimensions, snapshots, streaming checkpoints) put
 their output in the cluster's shared folder, the one Spark names in
 ``spark.checkpoint.dir``; when the session names none, the session's
-warehouse folder (``spark.sql.warehouse.dir``) is used instead.  Each run
+warehouse folder (``spark.sql.warehouse.dir``) is used instead, unless that
+folder is on the driver's own disk while the executors are elsewhere.  Each run
 takes a fresh sub-folder, so a run never overwrites a table it reads and
 earlier snapshots stay intact.
 """
@@ -33,6 +34,11 @@ def shared_folder(spark: SparkSession) -> str:
             raise NoSharedFolder(
                 "set spark.checkpoint.dir to a folder every executor can reach"
             )
+        local = spark.sparkContext.master.split("[")[0] == "local"
+        if not local and warehouse.split(":")[0] in ("file", warehouse):
+            raise NoSharedFolder(
+                f"set spark.checkpoint.dir: executors may not reach {warehouse}"
+            )
         folder = f"{warehouse.rstrip('/')}/vendora-shared"
     return folder.rstrip("/")
 
