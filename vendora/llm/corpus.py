@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.workspace import new_run_folder
 
@@ -21,3 +22,15 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     path = new_run_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def hashed_sample(df: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` rows (all, if there are fewer), chosen by the hash of a unique column.
+
+    The choice doesn't depend on how the rows are stored, and each task filters
+    its own, so nothing is sorted or gathered.
+    """
+    total = df.count()
+    if total <= size:
+        return df
+    return df.where(F.shiftrightunsigned(F.xxhash64(key), 1) < int(size / total * (1 << 63)))

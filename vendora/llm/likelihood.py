@@ -26,13 +26,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import corpus_table, staged
+from .corpus import corpus_table, hashed_sample, staged
 
 STATES = 8
 CLASSES = 1 << 14
 PASSES = 3
 HEAD = 50_000
-#: Documents on which the first parameters are tried out before the full passes.
+#: Number of documents, about, on which the first parameters are tried out before the full passes.
 START_SAMPLE = 400
 START_PASSES = 20
 _SEGMENT = 256
@@ -65,6 +65,21 @@ def word_counts(texts: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
+def common_words(counts: DataFrame, most: int = HEAD) -> DataFrame:
+    """The commonest words: at most ``most``, and all above some count."""
+    # One row per step of a fixed logarithmic scale.
+    level = F.floor(F.log2("n") * 8)
+    sizes = {r["level"]: r["words"] for r in counts.groupBy(level.alias("level")).agg(
+        F.count(F.lit(1)).alias("words")).collect()}
+    least, room = float("inf"), most
+    for step in sorted(sizes, reverse=True):
+        room -= sizes[step]
+        if room < 0:
+            break
+        least = step
+    return counts.where(level >= F.lit(float(least)))
+
+
 @dataclass
 class StateModel:
     """Start, transition and class probabilities of the hidden states."""
@@ -157,9 +172,8 @@ def _start_model(sample: list[bytes], class_share: np.ndarray) -> StateModel:
 
 def fit_states(encoded: DataFrame, class_share: np.ndarray, passes: int = PASSES) -> StateModel:
     """Baum-Welch over every row of ``encoded`` (column ``classes``)."""
-    sample = encoded.orderBy(F.xxhash64("classes")).limit(START_SAMPLE)
-    model = _start_model([bytes(r["classes"]) for r in sample.select(
-        F.substring("classes", 1, 2 * 8 * _SEGMENT).alias("classes")).collect()], class_share)
+    sample = hashed_sample(encoded, "row", START_SAMPLE).orderBy("row").select("classes")
+    model = _start_model([bytes(r["classes"]) for r in sample.collect()], class_share)
     for _ in range(passes):
 
         def expect(batches: Iterator[pd.DataFrame], model: StateModel = model) -> Iterator[pd.DataFrame]:
@@ -227,8 +241,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
     tokens, distinct = int(groups["n"].sum()), int(groups["v"].sum())
     in_class, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
     in_class[groups["class"]], kinds[groups["class"]] = groups["n"], groups["v"]
-    head = {bytes(r["word"]): float(np.log10(r["n"] + 1))
-            for r in counts.orderBy(F.desc("n"), "word").limit(HEAD).collect()}
+    head = {bytes(r["word"]): float(np.log10(r["n"] + 1)) for r in common_words(counts).collect()}
 
     encoded = staged(_encode(source, head), "encoded-texts")
     share = (in_class + 1) / (in_class + 1).sum()

@@ -25,9 +25,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import corpus_table
+from .corpus import corpus_table, hashed_sample
 
-#: Labelled documents the regression is fitted on.
+#: Number of labelled documents, about, that the regression is fitted on.
 SAMPLE = 6000
 TOP_GRADE = 2
 STEM_LETTERS = range(4, 9)
@@ -133,10 +133,11 @@ def train(texts: Sequence[str | None], grades: Sequence[int], steps: int = 3000,
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         text_col: str = "text") -> SeverityModel:
-    """Train on at most ``SAMPLE`` labelled documents, picked by the hash of their id."""
+    """Train on about ``SAMPLE`` labelled documents, picked by the hash of their id."""
     grade = F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2).otherwise(1)
-    picked = (labels.where("toxic is not null").select(F.col(id_col).alias("id"), grade.alias("grade"))
-              .orderBy(F.xxhash64("id"), "grade").limit(SAMPLE).dropDuplicates(["id"]))
+    known = (labels.where(F.col("toxic").isNotNull() & F.col(id_col).isNotNull())
+             .groupBy(F.col(id_col).alias("id")).agg(F.max(grade).alias("grade")))
+    picked = hashed_sample(known, "id", SAMPLE)
     sample = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
               .join(F.broadcast(picked), "id").dropDuplicates(["id"]).toPandas().sort_values("id"))
     return train(sample["text"].tolist(), sample["grade"].tolist())

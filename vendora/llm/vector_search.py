@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from .corpus import corpus_table, staged
+from .corpus import corpus_table, hashed_sample, staged
 
-#: Vectors that the graph and the network are built on.
+#: Number of vectors, about, that the graph and the network are built on.
 SAMPLE = 8192
 NEIGHBOURS = 10
 #: Vectors a part should hold, as long as the sample can tell parts apart.
@@ -189,7 +189,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id"
         .groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids"))
         .withColumn("row", F.monotonically_increasing_id()), "vector-entries")
     count = entries.count()
-    sample = entries.orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").toPandas()
+    sample = hashed_sample(entries, "vector", SAMPLE).orderBy("vector").select("vector").toPandas()
     parts = 1
     while parts * PART_ROWS < count and parts < MOST_PARTS:
         parts *= 2
