@@ -155,18 +155,20 @@ def append_orders_with_defaults(spark: SparkSession, store_dir: str,
     table lives in a writable folder, otherwise to an extension folder of the
     run beside the read-only store extract.  The returned rows are the whole
     table after the append (the appended table read back, or the extract plus
-    its extension), so no existing row is ever copied.
+    its extension), so no existing row is ever copied.  Orders that the table
+    already has are left out, so a repeated append adds nothing.
     """
     s = Store(spark, store_dir)
+    ddl = STORE_SCHEMAS["store_orders"]
+    path = orders_path or f"{out_dir or new_run_folder(spark, 'append_orders')}/store_orders"
+    present = s.orders.select("order_id").unionByName(read_table(spark, path, ddl).select("order_id"))
     fresh = (
-        s.sale_requests.join(s.orders.select("order_id"), "order_id", "left_anti")
+        s.sale_requests.join(present, "order_id", "left_anti")
         .groupBy("order_id")
         .agg(F.min_by(F.struct("customer_id", "requested_at"), F.col("request_id")).alias("r"))
         .select("order_id", "r.customer_id", F.to_date("r.requested_at").alias("order_date"))
     )
-    ddl = STORE_SCHEMAS["store_orders"]
     rows = with_defaults(fresh, columns_of(ddl), {**ORDER_DEFAULTS, "created_at": _ts(run_at)})
-    path = orders_path or f"{out_dir or new_run_folder(spark, 'append_orders')}/store_orders"
     append_table(rows, path)
     report("append_orders_with_defaults", table=path)
     if orders_path:

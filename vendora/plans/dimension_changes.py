@@ -22,7 +22,7 @@ from ..operators.latest import distinct_by, latest_per_key
 from ..operators.ordering import neighbours, sequence_numbers
 from ..sources.journal import report
 from ..sources.store import Store, conform
-from ..sources.tables import SnapshotTable, append_table, read_table
+from ..sources.tables import SnapshotTable
 from ..sources.workspace import materialize, new_run_folder
 
 INITIAL_FROM = dt.date(2025, 6, 30)
@@ -320,27 +320,28 @@ def daily_changes(before: DataFrame, after: DataFrame, spec: DimensionSpec) -> D
 def scd2_replay_changes(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the whole customer feed day by day into the type 2 customer dimension.
 
-    The replayed dimension is written as a snapshot together with the last
-    applied day; a later run continues with the days after it.  The versions
-    opened and closed on each applied day go to ``daily_changes``, one folder
-    per day, so the state after every day can be read back.
+    The replayed dimension is written as a snapshot numbered by the last applied
+    day, so rows and progress land together; a later run continues with the days
+    after it.  The versions opened and closed on each applied day go to
+    ``daily_changes`` first, one folder per day, so the state after every day can
+    be read back; a repeated attempt replaces those folders.
     """
     s = Store(spark, store_dir)
     root = out_dir or new_run_folder(spark, "scd2_replay")
     table = SnapshotTable(spark, f"{root}/{CUSTOMER_DIM.table}", CUSTOMER_DIM.ddl)
-    progress = read_table(spark, f"{root}/replayed_through", "day date")
-    last = progress.agg(F.max("day")).first()[0]
+    done = table.versions()
+    last = dt.datetime.strptime(str(done[-1]), "%Y%m%d").date() if done else None
     dim = table.latest() if last is not None else initial_versions(
         customer_members(s), CUSTOMER_DIM, INITIAL_FROM)
     replayed = materialize(replay_changes(dim, s.customer_updates, after=last))
-    path = table.write_next(replayed)
     events = daily_changes(dim, replayed, CUSTOMER_DIM)
     (events.repartition("applied_day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("applied_day")
      .parquet(f"{root}/daily_changes"))
-    through = s.customer_updates.agg(F.to_date(F.max("changed_at")).alias("day"))
-    append_table(through, f"{root}/replayed_through")
-    report("scd2_replay_changes", snapshot=path)
+    through = s.customer_updates.agg(F.to_date(F.max("changed_at"))).first()[0] or as_date(INITIAL_FROM)
+    if last is None or through > last:
+        table.write_version(replayed, int(f"{through:%Y%m%d}"))
+    report("scd2_replay_changes", snapshot=table.path_of(table.versions()[-1]))
     return conform(table.latest(), "customer_id bigint, name string, city string, state string, "
                                    "valid_from date, valid_to date, is_current boolean")
 

@@ -48,11 +48,11 @@ BATCH = "batch_id"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch's rows into its own ``batch_id`` partition, replacing an earlier attempt."""
-    from pyspark.sql import functions as F
+    """Write one batch's rows into its own ``batch_id`` partition.
 
-    (df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
+    An earlier attempt's rows are replaced, also when this one has none.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
 
 def write_observed(df: DataFrame, path: str, metrics: dict, columns: list[str] | None = None,

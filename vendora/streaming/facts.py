@@ -28,7 +28,9 @@ def stream_fact_append(spark: SparkSession, store_dir: str, as_of="2026-01-01",
     is joined with the static delivered orders, customers, products and
     categories, resolved to current keys and written to its own fact
     partition (a replay replaces it).  Keys continue after the largest key of
-    the earlier batches.
+    the earlier batches.  Delivered lines whose customer, product or category
+    does not exist go to ``lines_without_dimensions``, lines dated outside the
+    calendar to ``lines_outside_calendar``.
     """
     store = Store(spark, store_dir)
     wh = Warehouse(spark, out_dir or new_run_folder(spark, "stream_fact_append"))
@@ -40,6 +42,8 @@ def stream_fact_append(spark: SparkSession, store_dir: str, as_of="2026-01-01",
     products = wh.dimension(PRODUCT_DIM).latest()
     calendar = wh.read("dim_date")
     fact_path, side_path = wh.path("fact_sales"), wh.path("lines_without_dimensions")
+    delivered = store.orders.where(F.col("status") == "delivered").select("order_id", "customer_id")
+    sellable = store.products.join(store.categories, "category_id", "left_semi")
     fact_ddl = f"{FACT}, {BATCH} bigint"
 
     def append_batch(lines: DataFrame, batch_id: int) -> None:
@@ -51,7 +55,11 @@ def stream_fact_append(spark: SparkSession, store_dir: str, as_of="2026-01-01",
             "loaded_on": F.lit(None).cast("date"),
             "sale_month": F.floor(F.col("date_sk") / 100).cast("int")})
         write_batch(conform(keyed, FACT), fact_path, batch_id)
-        write_batch(missing, side_path, batch_id)
+        sold = lines.join(delivered, "order_id")
+        complete = sold.join(store.customers, "customer_id", "left_semi") \
+            .join(sellable, "product_id", "left_semi").select("item_id")
+        write_batch(sold.join(complete, "item_id", "left_anti"), side_path, batch_id)
+        write_batch(missing, wh.path("lines_outside_calendar"), batch_id)
 
     run_until_caught_up(stream_table(spark, store_dir, "order_items", max_files_per_trigger),
                         append_batch, wh.path("_checkpoint"), "fact_append")

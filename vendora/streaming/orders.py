@@ -19,11 +19,13 @@ def stream_stage_orders(spark: SparkSession, store_dir: str, out_dir: str | None
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stage orders of existing customers as the order extract grows, each order once.
 
-    Repeated order ids are dropped by the stream's own deduplication state
-    (``dropDuplicates`` on order_id), which is partitioned across executors
-    and saved with the checkpoint, so no batch re-reads the staged table.  Each
-    micro-batch is joined with the static customer table; late rows (created
-    long after their order date) are staged like any other.  The batch lands
+    Each micro-batch is joined with the static customer table first, so an order
+    that arrives before its customer is not counted as staged and gets in when
+    it is sent again.  Repeated order ids are then dropped by the stream's own
+    deduplication state (``dropDuplicates`` on order_id), which is partitioned
+    across executors and saved with the checkpoint, so no batch re-reads the
+    staged table.  Late rows (created long after their order date) are staged
+    like any other.  The batch lands
     in its own partition, so a replayed batch replaces its earlier attempt.
     For very large histories give the session the RocksDB state store.
     """
@@ -33,10 +35,10 @@ def stream_stage_orders(spark: SparkSession, store_dir: str, out_dir: str | None
     customers = store.customers.select("customer_id", F.col("name").alias("customer_name"))
 
     def stage_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(conform(batch.join(customers, "customer_id"), STAGED), path, batch_id)
+        write_batch(conform(batch, STAGED), path, batch_id)
 
     orders = stream_table(spark, store_dir, "store_orders", max_files_per_trigger) \
-        .dropDuplicates(["order_id"])
+        .join(customers, "customer_id").dropDuplicates(["order_id"])
     run_until_caught_up(orders, stage_batch, f"{root}/_checkpoint", "stage_orders")
     report("stream_stage_orders", table=path)
     return conform(read_table(spark, path, f"{STAGED}, {BATCH} bigint"), STAGED)
@@ -50,14 +52,12 @@ FROM store_orders o JOIN customers c ON c.customer_id = o.customer_id
 DAILY = "order_date date, orders bigint, revenue decimal(38,2)"
 
 
-def stream_daily_revenue(spark: SparkSession, store_dir: str, late_days: int = 60,
-                         out_dir: str | None = None,
+def stream_daily_revenue(spark: SparkSession, store_dir: str, out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered orders and revenue per order date, kept current as orders arrive.
 
-    The aggregate is keyed by the order date as event time with a watermark
-    of ``late_days + 1`` days: a row up to ``late_days`` behind the newest
-    order date seen still updates its day, and older days' state is released.
+    Every row counts, however late it arrives: the state holds one row per order
+    date, which stays small, so no day is ever closed.
     Each micro-batch's updated days are merged into the result table as a new
     snapshot; the values are running totals from the state store, so a
     replayed batch writes the same values again instead of adding twice.
@@ -65,12 +65,9 @@ def stream_daily_revenue(spark: SparkSession, store_dir: str, late_days: int = 6
     root = out_dir or new_run_folder(spark, "stream_daily_revenue")
     results = SnapshotTable(spark, f"{root}/daily_revenue", DAILY)
     delivered = stream_table(spark, store_dir, "store_orders", max_files_per_trigger) \
-        .where(F.col("status") == "delivered") \
-        .withColumn("event_day", F.col("order_date").cast("timestamp"))
-    totals = (delivered.withWatermark("event_day", f"{late_days + 1} days")
-              .groupBy("event_day")
-              .agg(F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue"))
-              .withColumn("order_date", F.to_date("event_day")))
+        .where(F.col("status") == "delivered")
+    totals = delivered.groupBy("order_date").agg(F.count(F.lit(1)).alias("orders"),
+                                                 F.sum("total").alias("revenue"))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         updated = conform(batch, DAILY)

@@ -11,7 +11,7 @@ from ..functions.dates import as_date
 from ..plans.sales import LINE_COLUMNS, ORDER_COLUMNS, OUTCOME_COLUMNS, sale_outcomes
 from ..sources.journal import report
 from ..sources.store import Store, conform
-from ..sources.tables import BATCH, read_table, write_batch
+from ..sources.tables import BATCH, append_table, read_table, write_batch
 from ..sources.workspace import materialize, new_run_folder
 from .common import run_until_caught_up, stream_table
 
@@ -24,8 +24,9 @@ def stream_sale_registration(spark: SparkSession, store_dir: str, as_of="2026-01
     Each micro-batch drops request ids decided by earlier batches, then is
     decided against the store's orders and lines plus those registered by
     earlier batches.  Its outcomes, new orders and new lines are written to
-    the same batch partition of three tables, so a replayed batch replaces
-    all three together and an order never lands without its line.
+    the same batch partition of three tables, and the batch is marked committed
+    last.  Readers take committed batches only, so an order never appears
+    without its line; a replayed batch replaces its earlier attempt.
     """
     store = Store(spark, store_dir)
     root = out_dir or new_run_folder(spark, "stream_sales")
@@ -36,9 +37,15 @@ def stream_sale_registration(spark: SparkSession, store_dir: str, as_of="2026-01
            "order_items": f"{LINE_COLUMNS}, {BATCH} bigint"}
     day = as_date(as_of)
 
+    marks = f"{root}/committed_batches"
+
+    def registered(name: str) -> DataFrame:
+        committed = read_table(spark, marks, f"{BATCH} bigint").distinct()
+        return read_table(spark, paths[name], ddl[name]).join(committed, BATCH, "left_semi")
+
     def register_batch(requests: DataFrame, batch_id: int) -> None:
         def earlier(name: str) -> DataFrame:
-            return read_table(spark, paths[name], ddl[name]).where(F.col(BATCH) != batch_id)
+            return registered(name).where(F.col(BATCH) != batch_id)
 
         fresh = requests.join(earlier("outcomes").select("request_id"), "request_id", "left_anti")
         orders = store.orders.select("order_id").unionByName(
@@ -56,8 +63,9 @@ def stream_sale_registration(spark: SparkSession, store_dir: str, as_of="2026-01
         write_batch(conform(new_orders, ORDER_COLUMNS), paths["store_orders"], batch_id)
         write_batch(conform(new_lines, LINE_COLUMNS), paths["order_items"], batch_id)
         write_batch(decided, paths["outcomes"], batch_id)
+        append_table(spark.createDataFrame([(batch_id,)], f"{BATCH} bigint"), marks)
 
     run_until_caught_up(stream_table(spark, store_dir, "sale_requests", max_files_per_trigger),
                         register_batch, f"{root}/_checkpoint", "sale_registration")
     report("stream_sale_registration", folder=root)
-    return conform(read_table(spark, paths["outcomes"], ddl["outcomes"]), OUTCOME_COLUMNS)
+    return conform(registered("outcomes"), OUTCOME_COLUMNS)
