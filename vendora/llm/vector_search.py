@@ -37,11 +37,11 @@ _HIDDEN = 128
 
 def neighbour_graph(vectors: np.ndarray, count: int = NEIGHBOURS) -> np.ndarray:
     """For each vector, the positions of its nearest others by inner product."""
-    near = []
-    for at in range(0, len(vectors), 512):
-        scores = vectors[at:at + 512] @ vectors.T
-        scores[np.arange(len(scores)), np.arange(at, at + len(scores))] = -np.inf
-        near.append(np.argpartition(-scores, min(count, scores.shape[1] - 1), axis=1)[:, :count])
+    near, table = [], -vectors.T.astype("f4")
+    for at in range(0, len(vectors), 64):
+        far = vectors[at:at + 64].astype("f4") @ table
+        far[np.arange(len(far)), np.arange(at, at + len(far))] = np.inf
+        near.append(np.argpartition(far, min(count, far.shape[1] - 1), axis=1)[:, :count].copy())
     return np.concatenate(near)
 
 
