@@ -149,11 +149,11 @@ def _route(vector: Column, router: Router | None) -> Column:
 
 
 def _best_of_block(k: int):
-    """Compare one block of queries with one block of entries; the ``k`` best rows for each query."""
+    """Compare one block of queries with one block of entries; one row of the ``k`` best for each query."""
 
     def best(queries: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(entries):
-            return pd.DataFrame({"row": [], "score": [], "vec_id": []})
+            return pd.DataFrame({"row": [], "far": [], "vec_id": []})
         entries = entries.iloc[np.argsort(entries["ids"].map(lambda i: i[0]).to_numpy(), kind="stable")]
         ids, table = entries["ids"].to_numpy(), np.stack(entries["vector"].to_numpy()).astype("f8")
         out = []
@@ -166,8 +166,8 @@ def _best_of_block(k: int):
                 places = np.flatnonzero(line >= least)
                 places = places[np.argsort(-line[places], kind="stable")][:k]
                 pairs = sorted((-line[p], i) for p in places for i in ids[p])[:k]
-                out += [(row, -score, i) for score, i in pairs]
-        return pd.DataFrame(out, columns=["row", "score", "vec_id"])
+                out.append((row, [far for far, _ in pairs], [i for _, i in pairs]))
+        return pd.DataFrame(out, columns=["row", "far", "vec_id"])
 
     return best
 
@@ -218,8 +218,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id"
     right = blocks(filed, "entry_blocks", "query_blocks").select(*keys, "ids", "vector")
     id_type = rows.schema["id"].dataType.simpleString()
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
-        _best_of_block(k + 1), f"row long, score double, vec_id {id_type}")
-    best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id"))), 1, k + 1)
+        _best_of_block(k + 1), f"row long, far array<double>, vec_id array<{id_type}>")
+    best = F.slice(F.array_sort(F.flatten(F.collect_list(F.arrays_zip("far", "vec_id")))), 1, k + 1)
     best = found.groupBy("row").agg(best.alias("best")).join(filed.select("row", "vector"), "row")
     answers = rows.where("asks").select("id", "vector").distinct().join(best.select("vector", "best"), "vector")
     others = F.slice(F.filter("best", lambda b: b["vec_id"] != F.col("id")), 1, k)
