@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from vendora.plans import layouts, reports, windows, joins, warehouse
@@ -49,7 +51,8 @@ def test_partitioned_copy_prunes_folders(spark, tiny_dir):
 
 def test_covering_copy_reads_one_bucket(spark, tiny_dir):
     text = formatted(layouts.write_orders_covering(spark, tiny_dir))
-    assert "SelectedBucketsCount: 1 out of 8" in text
+    assert re.search(r"PartitionFilters: \[isnotnull\(bucket#\d+\), \(bucket#\d+ = \d+\)\]", text)
+    assert "EqualTo(customer_id,1000000)" in text
 
 
 def test_clustered_copy_pushes_the_range(spark, tiny_dir):
@@ -64,6 +67,35 @@ def test_calendar_join_is_broadcast(spark, tiny_dir):
     wh = warehouse.Warehouse(spark, tempfile.mkdtemp())
     staged = warehouse.stage(Store(spark, tiny_dir), wh, "2026-01-01")
     cal = warehouse.ensure_calendar(wh)
-    found, _ = warehouse.resolve_keys(staged, spark.createDataFrame([], warehouse.CUSTOMER_DIM.ddl),
-                                      spark.createDataFrame([], warehouse.PRODUCT_DIM.ddl), cal)
+    found = warehouse.attach_keys(staged, spark.createDataFrame([], warehouse.CUSTOMER_DIM.ddl),
+                                  spark.createDataFrame([], warehouse.PRODUCT_DIM.ddl), cal)
     assert "BroadcastHashJoin" in formatted(found)
+
+
+def test_members_are_reduced_by_hash_before_the_shuffle(spark, tiny_dir):
+    from vendora.operators.dimensions import CUSTOMER_DIM, one_per_key
+    from vendora.sources.store import Store
+
+    members = Store(spark, tiny_dir).customers.select("customer_id", "name", "city", "state")
+    plan = one_per_key(members, CUSTOMER_DIM)._jdf.queryExecution().sparkPlan().toString()
+    scan_first = [line for line in plan.splitlines() if "Aggregate" in line][-1]
+    assert "HashAggregate" in scan_first and "SortAggregate" not in scan_first
+
+
+def test_small_batches_leave_the_orders_unshuffled(spark, tiny_dir):
+    from vendora.plans.sales import sale_outcomes
+    from vendora.sources.store import Store
+
+    s = Store(spark, tiny_dir)
+    decided = sale_outcomes(s.sale_requests, s.orders, s.items, s.customers, s.products)
+    plan = decided._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("LeftSemi, BuildRight") >= 4
+
+
+def test_newest_first_numbering(spark, tiny_dir):
+    rows = windows.order_sequence(spark, tiny_dir, descending=True).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault(r.customer_id, []).append((r.order_date, r.order_id, r.seq))
+    for orders in groups.values():
+        assert [o[2] for o in sorted(orders, reverse=True)] == list(range(1, len(orders) + 1))

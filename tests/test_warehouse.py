@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import tempfile
 from collections import Counter
 
@@ -156,9 +157,45 @@ def test_daily_change_log_rebuilds_each_day(spark, odd_dir, tmp_path):
 
 
 def test_repeated_staging_day_reports_nothing_inserted(spark, tiny_dir):
-    from vendora.sources.journal import recent_reports
+    from vendora.sources.journal import run_reports
 
-    star.stage_new_orders(spark, tiny_dir, out_dir=tempfile.mkdtemp())
-    runs = [r for r in recent_reports if r["job"] == "stage_new_orders"][-32:]
+    out = tempfile.mkdtemp()
+    star.stage_new_orders(spark, tiny_dir, out_dir=out)
+    found = run_reports(spark, out, "stage_new_orders").orderBy("reported_at").collect()
+    runs = [json.loads(r["details"]) for r in found]
+    assert len(runs) == 32
     assert [r["day"] for r in runs][-1] == "2025-03-05" and runs[-1]["inserted"] == 0
     assert runs[4]["day"] == "2025-03-05" and runs[4]["inserted"] > 0
+
+
+def test_conflicting_members_take_the_latest_row(spark):
+    from vendora.operators.dimensions import CUSTOMER_DIM, one_per_key
+
+    rows = spark.createDataFrame(
+        [(1, "Ana", "Recife", "PE", 1), (1, "Ana", "Natal", "RN", 3), (1, "Ana", "Belem", "PA", 2),
+         (1, "Ana", "Recife", "PE", 1), (2, None, None, None, None)],
+        "customer_id bigint, name string, city string, state string, changed int")
+    latest = {r.customer_id: r.city for r in one_per_key(rows, CUSTOMER_DIM, "changed").collect()}
+    assert latest == {1: "Natal", 2: None}
+    smallest = {r.customer_id: r.city for r in one_per_key(rows, CUSTOMER_DIM).collect()}
+    assert smallest == {1: "Belem", 2: None}
+
+
+def test_calendar_span_decides_which_lines_load(spark, tiny_dir):
+    span = (dt.date(2024, 1, 1), dt.date(2024, 6, 30))
+    out = tempfile.mkdtemp()
+    loaded = warehouse.load_warehouse(spark, tiny_dir, out_dir=out, calendar=span)
+    days = [r.date_sk for r in loaded.select("date_sk").distinct().collect()]
+    assert days and all(20240101 <= d <= 20240630 for d in days)
+    staged = spark.read.parquet(f"{out}/stg_sales").count()
+    assert loaded.count() + spark.read.parquet(f"{out}/rejected_lines").count() == staged
+
+
+def test_interrupted_order_staging_is_completed(spark, tiny_dir):
+    whole = star.stage_orders_all_days(spark, tiny_dir)
+    out = tempfile.mkdtemp()
+    # Made up for the test: a stopped pass left every third order, of late days too.
+    whole.where("order_id % 3 = 0").write.parquet(f"{out}/stg_orders")
+    resumed = star.stage_orders_all_days(spark, tiny_dir, out_dir=out)
+    assert resumed.exceptAll(whole).count() == 0 and whole.exceptAll(resumed).count() == 0
+    assert star.stage_orders_all_days(spark, tiny_dir, out_dir=out).count() == whole.count()

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_date
 from ..sources.schemas import WAREHOUSE_SCHEMAS, column_names
+from ..sources.workspace import materialize
 from .keys import next_keys
 
 
@@ -56,11 +57,24 @@ def differs(left: list[Column], right: list[Column], null_safe: bool = True) ->
     return reduce(lambda x, y: x | y, tests)
 
 
-def one_per_key(members: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """One attribute row per natural key; conflicting rows resolve to the smallest."""
-    return members.groupBy(spec.key).agg(
-        F.min(F.struct(*spec.attributes)).alias("_a")
-    ).select(spec.key, *[F.col(f"_a.{a}").alias(a) for a in spec.attributes])
+def one_per_key(members: DataFrame, spec: DimensionSpec, latest_by: str | None = None) -> DataFrame:
+    """One attribute row per natural key.
+
+    Of rows that disagree, the one with the greatest ``latest_by`` is taken, or
+    the smallest if no such column is given or it is equal.  Equal rows are
+    dropped first, by a hash aggregate that runs before the shuffle, so that only
+    distinct members are compared.
+    """
+    different = members.groupBy(spec.key, *spec.attributes).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.max(F.col(latest_by) if latest_by else F.lit(0)).alias("_at"))
+    if latest_by:
+        top = different.groupBy(spec.key).agg(F.max("_at").alias("_top"))
+        different = different.join(top, spec.key).where(F.col("_at").eqNullSafe(F.col("_top")))
+    # The row count is always positive; asking for it keeps Spark from merging both steps.
+    return (different.groupBy(spec.key)
+            .agg(F.min(F.struct(*spec.attributes)).alias("_a"), F.sum("_rows").alias("_rows"))
+            .where("_rows > 0").select(spec.key, *[F.col(f"_a.{a}").alias(a) for a in spec.attributes]))
 
 
 def _versions(rows: DataFrame, spec: DimensionSpec, valid_from, existing: DataFrame | None,
@@ -101,7 +115,10 @@ def insert_new_members(dim: DataFrame, members: DataFrame, spec: DimensionSpec,
 
 def _classified(dim: DataFrame, changes: DataFrame, spec: DimensionSpec,
                 compare: tuple[str, ...], null_safe: bool) -> DataFrame:
-    """Current versions full-outer-joined to the batch, with an ``_action`` per key."""
+    """Current versions full-outer-joined to the batch, with an ``_action`` per key.
+
+    Checkpointed, since every kind of action is read from it separately.
+    """
     batch = changes.select(spec.key, *[F.col(a).alias(f"_new_{a}") for a in spec.attributes]) \
         .withColumn("_in_batch", F.lit(True))
     current = dim.where("is_current").withColumn("_in_dim", F.lit(True))
@@ -112,7 +129,7 @@ def _classified(dim: DataFrame, changes: DataFrame, spec: DimensionSpec,
               .when(F.col("_in_batch").isNull(), "untouched")
               .when(changed, "updated")
               .otherwise("unchanged"))
-    return joined.withColumn("_action", action)
+    return materialize(joined.withColumn("_action", action))
 
 
 def scd2_apply(dim: DataFrame, changes: DataFrame, spec: DimensionSpec, as_of,

@@ -20,7 +20,7 @@ from ..sources.journal import report
 from ..sources.schemas import STORE_SCHEMAS, columns_of, column_names
 from ..sources.store import Store, conform
 from ..sources.tables import append_table, read_table, write_observed, write_table
-from ..sources.workspace import new_run_folder
+from ..sources.workspace import materialize, new_run_folder
 
 ORDER_DEFAULTS = {"status": "pending", "total": None}
 
@@ -42,7 +42,7 @@ def update_where(spark: SparkSession, store_dir: str, out_dir: str | None = None
     path = f"{out_dir or new_run_folder(spark, 'update_where')}/products"
     metrics = write_observed(updated, path, {"updated": F.count_if("updated")},
                              column_names(STORE_SCHEMAS["products"]))
-    report("update_where", snapshot=path, **metrics)
+    report(spark, path, "update_where", snapshot=path, **metrics)
     return conform(updated, "product_id bigint, price decimal(10,2), stock int, updated boolean")
 
 
@@ -69,12 +69,10 @@ def delete_customers_guarded(spark: SparkSession, store_dir: str,
     flagged = referencing(candidates, "customer_id", [(s.orders, "customer_id")])
     blocked = flagged.where("blocked").count()
     deleted = blocked == 0
+    path = f"{out_dir or new_run_folder(spark, 'delete_customers')}/customers"
     if deleted:
-        path = f"{out_dir or new_run_folder(spark, 'delete_customers')}/customers"
         write_table(s.customers.where(~holds(condition)), path)
-        report("delete_customers_guarded", snapshot=path, deleted=True, blocked=0)
-    else:
-        report("delete_customers_guarded", deleted=False, blocked=blocked)
+    report(spark, path, "delete_customers_guarded", deleted=deleted, blocked=blocked)
     return conform(flagged.withColumn("deleted", F.lit(deleted)),
                    "customer_id bigint, blocked boolean, deleted boolean")
 
@@ -95,16 +93,16 @@ def recompute_order_totals(spark: SparkSession, store_dir: str,
     """Set each order total to the sum of its lines (NULL without lines); write the snapshot."""
     s = Store(spark, store_dir)
     sums = s.items.groupBy("order_id").agg(F.sum(line_value()).alias("_lines"))
-    recomputed = s.orders.join(sums, "order_id", "left").withColumns({
+    recomputed = materialize(s.orders.join(sums, "order_id", "left").withColumns({
         "old_total": F.col("total"),
         "total": F.col("_lines").cast("decimal(10,2)"),
-    })
+    }))
     path = f"{out_dir or new_run_folder(spark, 'recompute_totals')}/store_orders"
     metrics = write_observed(recomputed, path,
                              {"orders": F.count(F.lit(1)),
                               "without_lines": F.count_if(F.col("_lines").isNull())},
                              column_names(STORE_SCHEMAS["store_orders"]))
-    report("recompute_order_totals", snapshot=path, **metrics)
+    report(spark, path, "recompute_order_totals", snapshot=path, **metrics)
     return conform(recomputed, "order_id bigint, old_total decimal(10,2), total decimal(10,2)")
 
 
@@ -132,7 +130,7 @@ def cancel_stale_orders(spark: SparkSession, store_dir: str, as_of="2026-01-01",
     path = f"{out_dir or new_run_folder(spark, 'cancel_stale')}/store_orders"
     metrics = write_observed(updated, path, {"changed": F.count_if("changed")},
                              column_names(STORE_SCHEMAS["store_orders"]))
-    report("cancel_stale_orders", snapshot=path, cutoff=cutoff.isoformat(),
+    report(spark, path, "cancel_stale_orders", snapshot=path, cutoff=cutoff.isoformat(),
            run_seconds=(dt.datetime.now() - started).total_seconds(), **metrics)
     return conform(updated, "order_id bigint, status string, changed boolean")
 
@@ -170,7 +168,7 @@ def append_orders_with_defaults(spark: SparkSession, store_dir: str,
     )
     rows = with_defaults(fresh, columns_of(ddl), {**ORDER_DEFAULTS, "created_at": _ts(run_at)})
     append_table(rows, path)
-    report("append_orders_with_defaults", table=path)
+    report(spark, path, "append_orders_with_defaults", table=path)
     if orders_path:
         return conform(read_table(spark, path, ddl), ddl)
     return conform(s.orders.unionByName(read_table(spark, path, ddl)), ddl)

@@ -35,7 +35,7 @@ def customer_members(store: Store) -> DataFrame:
 def product_members(store: Store) -> DataFrame:
     """Products with their category name (NULL when the category is missing)."""
     return store.products.select("product_id", "name", "category_id", "price").join(
-        F.broadcast(store.categories.select("category_id", F.col("name").alias("category"))),
+        store.categories.select("category_id", F.col("name").alias("category")),
         "category_id", "left",
     ).select("product_id", "name", "category", "price")
 
@@ -51,10 +51,11 @@ def latest_product_changes_of(store: Store) -> DataFrame:
 
 
 def _save(spark: SparkSession, spec: DimensionSpec, dim: DataFrame, out_dir: str | None,
-          job: str) -> DataFrame:
+          job: str, **counts) -> DataFrame:
+    """Write the next snapshot of a dimension and report it; returns it as read back."""
     table = SnapshotTable(spark, f"{out_dir or new_run_folder(spark, job)}/{spec.table}", spec.ddl)
     path = table.write_next(conform(dim, spec.ddl))
-    report(job, snapshot=path)
+    report(spark, table.root, job, snapshot=path, **counts)
     return table.latest()
 
 
@@ -66,10 +67,8 @@ def merge_customer_upsert(spark: SparkSession, store_dir: str, as_of="2026-01-01
     merged = materialize(merge_upsert(target, latest_customer_changes(s), CUSTOMER_DIM, as_of,
                                       update=("city", "state")))
     counts = {r["action"]: r["count"] for r in merged.groupBy("action").count().collect()}
-    saved = _save(spark, CUSTOMER_DIM, merged, out_dir, "merge_customer_upsert")
-    report("merge_customer_upsert", actions=counts)
-    result = saved.join(merged.select("customer_sk", "action"), "customer_sk")
-    return conform(result, "customer_sk bigint, customer_id bigint, name string, city string, "
+    _save(spark, CUSTOMER_DIM, merged, out_dir, "merge_customer_upsert", actions=counts)
+    return conform(merged, "customer_sk bigint, customer_id bigint, name string, city string, "
                            "state string, valid_from date, is_current boolean, action string")
 
 
@@ -128,9 +127,8 @@ def scd1_customer_overwrite(spark: SparkSession, store_dir: str,
     s = Store(spark, store_dir)
     dim = initial_versions(customer_members(s), CUSTOMER_DIM, INITIAL_FROM)
     changed = materialize(scd1_overwrite(dim, latest_customer_changes(s), CUSTOMER_DIM))
-    saved = _save(spark, CUSTOMER_DIM, changed.drop("overwritten"), out_dir, "scd1_customer")
-    result = saved.join(changed.select("customer_sk", "overwritten"), "customer_sk")
-    return conform(result, "customer_id bigint, name string, city string, state string, "
+    _save(spark, CUSTOMER_DIM, changed, out_dir, "scd1_customer")
+    return conform(changed, "customer_id bigint, name string, city string, state string, "
                            "overwritten boolean")
 
 
@@ -150,10 +148,9 @@ def _scd2_job(spark: SparkSession, spec: DimensionSpec, members: DataFrame, chan
     dim = initial_versions(members, spec, INITIAL_FROM)
     after, classified = scd2_apply(dim, changes, spec, as_of)
     counts = {r["_action"]: r["count"] for r in classified.groupBy("_action").count().collect()}
-    saved = _save(spark, spec, after, out_dir, job)
-    report(job, closed=counts.get("updated", 0), inserted=counts.get("inserted", 0) +
-           counts.get("updated", 0), new_members=counts.get("inserted", 0))
-    return saved
+    updated, new = counts.get("updated", 0), counts.get("inserted", 0)
+    return _save(spark, spec, after, out_dir, job, closed=updated, inserted=new + updated,
+                 new_members=new)
 
 
 def scd2_product_apply(spark: SparkSession, store_dir: str, as_of="2026-01-01",
@@ -341,7 +338,7 @@ def scd2_replay_changes(spark: SparkSession, store_dir: str, out_dir: str | None
     through = s.customer_updates.agg(F.to_date(F.max("changed_at"))).first()[0] or as_date(INITIAL_FROM)
     if last is None or through > last:
         table.write_version(replayed, int(f"{through:%Y%m%d}"))
-    report("scd2_replay_changes", snapshot=table.path_of(table.versions()[-1]))
+    report(spark, table.root, "scd2_replay_changes", snapshot=table.path_of(table.versions()[-1]))
     return conform(table.latest(), "customer_id bigint, name string, city string, state string, "
                                    "valid_from date, valid_to date, is_current boolean")
 

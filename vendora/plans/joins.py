@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date
@@ -49,7 +50,7 @@ def product_categories(store: Store) -> DataFrame:
     return store.products.select(
         "product_id", F.col("name").alias("product_name"), "category_id", "price"
     ).join(
-        F.broadcast(store.categories.select("category_id", F.col("name").alias("category"))),
+        store.categories.select("category_id", F.col("name").alias("category")),
         "category_id",
     )
 
@@ -199,11 +200,11 @@ def order_lines_apply(spark: SparkSession, store_dir: str, year: int = 2025,
     s = Store(spark, store_dir)
     _, lines = _period_lines(s, year, month)
     lines = lines.join(
-        F.broadcast(s.categories.select("category_id", F.col("name").alias("category"))),
+        s.categories.select("category_id", F.col("name").alias("category")),
         "category_id", "left",
     )
-    per_order = lines.groupBy("order_id").agg(F.sum("subtotal").alias("order_value"))
-    result = lines.join(per_order, "order_id").withColumn(
+    order_value = F.sum("subtotal").over(W.partitionBy("order_id"))
+    result = lines.withColumn("order_value", order_value).withColumn(
         "share_pct",
         F.round(F.col("subtotal") * 100 / F.nullif(F.col("order_value"), F.lit(0)), 1),
     )

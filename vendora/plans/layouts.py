@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date
-from ..sources.layouts import (enable_bucket_pruning, partition_filter, write_clustered,
-                               write_covering, write_partitioned)
+from ..sources.layouts import (key_filter, partition_filter, write_clustered, write_covering,
+                               write_partitioned)
 from ..sources.schemas import STORE_SCHEMAS, struct_of
 from ..sources.store import Store, conform
 from ..sources.workspace import new_run_folder
@@ -58,12 +56,11 @@ def write_orders_covering(spark: SparkSession, store_dir: str, customer_id: int
     with the cluster the copy is written for.
     """
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    folder = out_dir or new_run_folder(spark, "orders_covering")
-    table = f"orders_by_customer_{uuid.uuid4().hex[:10]}"
-    write_covering(Store(spark, store_dir).orders, table, f"{folder}/orders_by_customer",
-                   "customer_id", ["order_id", "order_date", "status", "total"], buckets)
-    enable_bucket_pruning(spark)
-    lookup = spark.table(table).where(F.col("customer_id") == F.lit(customer_id))
+    path = f"{out_dir or new_run_folder(spark, 'orders_covering')}/orders_by_customer"
+    write_covering(Store(spark, store_dir).orders, path, "customer_id",
+                   ["order_id", "order_date", "status", "total"], buckets)
+    lookup = spark.read.parquet(path).where(
+        key_filter("customer_id", F.lit(customer_id).cast("bigint"), buckets))
     return conform(lookup, "customer_id bigint, order_id bigint, order_date date, status string, "
                            "total decimal(10,2)")
 

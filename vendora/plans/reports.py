@@ -53,7 +53,7 @@ def revenue_by_category(orders: DataFrame, items: DataFrame, products: DataFrame
     )
     return conform(
         per_product.join(products.select("product_id", "category_id"), "product_id")
-        .join(F.broadcast(categories.select("category_id", F.col("name").alias("category"))),
+        .join(categories.select("category_id", F.col("name").alias("category")),
               "category_id")
         .groupBy("category_id", "category")
         .agg(F.sum("revenue").alias("revenue")),
@@ -169,7 +169,7 @@ def category_sales(spark: SparkSession, store_dir: str) -> DataFrame:
     )
     with_category = per_order_product.join(
         s.products.select("product_id", "category_id"), "product_id"
-    ).join(F.broadcast(s.categories.select("category_id", F.col("name").alias("category"))),
+    ).join(s.categories.select("category_id", F.col("name").alias("category")),
            "category_id")
     result = with_category.groupBy("category_id", "category").agg(
         F.countDistinct("order_id").alias("orders"),
@@ -274,7 +274,7 @@ def revenue_over_threshold(spark: SparkSession, store_dir: str,
     )
     categories = (
         per_product.join(s.products.select("product_id", "category_id"), "product_id")
-        .join(F.broadcast(s.categories.select("category_id")), "category_id")
+        .join(s.categories.select("category_id"), "category_id")
         .groupBy("category_id").agg(F.sum("revenue").alias("revenue"))
         .where(F.col("revenue") > F.lit(category_minimum).cast("decimal(10,2)"))
         .select(F.lit("category").alias("kind"), F.col("category_id").alias("id"), "revenue")

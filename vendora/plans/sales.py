@@ -36,9 +36,16 @@ class BatchRejected(ValueError):
     """A batch validated in reject mode had at least one failing row."""
 
 
-def _flag_in(df: DataFrame, expr, keys: DataFrame, flag: str) -> DataFrame:
-    """Add a boolean column: the value of ``expr`` is among the ``keys`` (one column)."""
-    k = keys.select(F.col(keys.columns[0]).alias("_k")).distinct().withColumn(flag, F.lit(True))
+def _flag_in(df: DataFrame, expr, keys: DataFrame, flag: str, batch: DataFrame) -> DataFrame:
+    """Add a boolean column: the value of ``expr`` is among the ``keys`` (one column).
+
+    ``batch`` holds the requests themselves.  The keys, which may be those of a
+    whole table, are first reduced to the values the batch asks for: a batch small
+    enough to be broadcast then leaves the table unshuffled.
+    """
+    asked = batch.select(expr.alias("_k")).distinct()
+    k = keys.select(F.col(keys.columns[0]).alias("_k")).join(asked, "_k", "left_semi") \
+        .distinct().withColumn(flag, F.lit(True))
     return df.join(k, expr == F.col("_k"), "left").drop("_k").withColumn(
         flag, F.coalesce(flag, F.lit(False))
     )
@@ -48,10 +55,10 @@ def sale_outcomes(requests: DataFrame, orders: DataFrame, items: DataFrame,
                   customers: DataFrame, products: DataFrame) -> DataFrame:
     """Decide every distinct request: accepted, or the first failing reason."""
     r = distinct_by(requests, "request_id")
-    r = _flag_in(r, F.col("order_id"), orders.select("order_id"), "_in_orders")
-    r = _flag_in(r, F.col("customer_id"), customers.select("customer_id"), "_customer")
-    r = _flag_in(r, F.col("product_id"), products.select("product_id"), "_product")
-    r = _flag_in(r, F.col("order_id") * 10, items.select("item_id"), "_item")
+    r = _flag_in(r, F.col("order_id"), orders.select("order_id"), "_in_orders", requests)
+    r = _flag_in(r, F.col("customer_id"), customers.select("customer_id"), "_customer", requests)
+    r = _flag_in(r, F.col("product_id"), products.select("product_id"), "_product", requests)
+    r = _flag_in(r, F.col("order_id") * 10, items.select("item_id"), "_item", requests)
     bad_quantity = F.col("quantity").isNull() | (F.col("quantity") <= 0)
     bad_price = F.col("price").isNull()
     independent_ok = (~F.col("_in_orders") & F.col("_customer") & F.col("_product")
@@ -86,7 +93,7 @@ def registered(spark: SparkSession, folder: str, table: str, ddl: str,
     committed = read_table(spark, f"{folder}/committed_batches", f"{BATCH} bigint")
     if exclude_batch is not None:
         committed = committed.where(F.col(BATCH) != exclude_batch)
-    return rows.join(F.broadcast(committed.distinct()), BATCH, "left_semi")
+    return rows.join(committed.distinct(), BATCH, "left_semi")
 
 
 def register_sales(spark: SparkSession, store_dir: str, as_of="2026-01-01",
@@ -123,7 +130,7 @@ def register_sales(spark: SparkSession, store_dir: str, as_of="2026-01-01",
     write_batch(decided.where(~F.col("accepted")), f"{out}/rejected_requests", batch)
     append_table(spark.createDataFrame([(batch,)], f"{BATCH} bigint"),
                  f"{out}/committed_batches")
-    report("register_sales", folder=out, batch_id=batch)
+    report(spark, f"{out}/store_orders", "register_sales", folder=out, batch_id=batch)
     return conform(decided, OUTCOME_COLUMNS)
 
 
@@ -169,9 +176,9 @@ def validation_reasons(requests: DataFrame, orders: DataFrame, customers: DataFr
     r = distinct_by(requests, "request_id")
     sharing = r.groupBy("order_id").agg(F.count(F.lit(1)).alias("_sharing"))
     r = r.join(sharing, "order_id", "left")
-    r = _flag_in(r, F.col("order_id"), orders.select("order_id"), "_in_orders")
-    r = _flag_in(r, F.col("customer_id"), customers.select("customer_id"), "_customer")
-    r = _flag_in(r, F.col("product_id"), products.select("product_id"), "_product")
+    r = _flag_in(r, F.col("order_id"), orders.select("order_id"), "_in_orders", requests)
+    r = _flag_in(r, F.col("customer_id"), customers.select("customer_id"), "_customer", requests)
+    r = _flag_in(r, F.col("product_id"), products.select("product_id"), "_product", requests)
     reasons = reasons_column({
         "duplicate_order_id": F.col("_sharing") > 1,
         "order_exists": F.col("_in_orders"),

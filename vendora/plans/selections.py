@@ -230,7 +230,7 @@ def discounted_prices(spark: SparkSession, store_dir: str, discounts=None) -> Da
     pct = spark.createDataFrame(
         [(k, v) for k, v in table.items()], "category_id bigint, pct int"
     )
-    result = p.join(F.broadcast(pct), "category_id", "left").select(
+    result = p.join(pct, "category_id", "left").select(
         "product_id", "price", "pct", discounted(F.col("price"), F.col("pct")).alias("discounted")
     )
     return conform(result, "product_id bigint, price decimal(10,2), pct int, "

@@ -127,8 +127,7 @@ def register_item_details(store: Store, name: str = ITEM_DETAILS_VIEW) -> DataFr
         store.items.join(store.orders.select("order_id", "order_date", "status"), "order_id")
         .join(store.products.select("product_id", F.col("name").alias("product_name"),
                                     "category_id"), "product_id")
-        .join(F.broadcast(store.categories.select("category_id",
-                                                  F.col("name").alias("category"))),
+        .join(store.categories.select("category_id", F.col("name").alias("category")),
               "category_id")
         .withColumn("subtotal", line_value())
         .select("item_id", "order_id", "order_date", "status", "product_id", "product_name",

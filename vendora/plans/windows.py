@@ -30,10 +30,12 @@ DELIVERED = "delivered"
 CANCELLED = "cancelled"
 
 
-def order_sequence(spark: SparkSession, store_dir: str, blocks: int | None = None) -> DataFrame:
-    """Number each customer's orders 1..n by order_date, then order_id."""
+def order_sequence(spark: SparkSession, store_dir: str, blocks: int | None = None,
+                   descending: bool = False) -> DataFrame:
+    """Number each customer's orders 1..n by order_date, then order_id; newest first if asked."""
     o = Store(spark, store_dir).orders.select("order_id", "customer_id", "order_date")
-    result = sequence_numbers(o, ["order_date", "order_id"], "seq", ["customer_id"], blocks)
+    order = [F.col(c).desc() if descending else F.col(c) for c in ("order_date", "order_id")]
+    result = sequence_numbers(o, order, "seq", ["customer_id"], blocks)
     return conform(result, "order_id bigint, customer_id bigint, order_date date, seq int")
 
 
@@ -89,7 +91,7 @@ def _product_revenue(s: Store) -> DataFrame:
     """Revenue per product over all lines whose product and category exist."""
     revenue = s.items.groupBy("product_id").agg(F.sum(line_value()).alias("revenue"))
     return revenue.join(s.products.select("product_id", "category_id"), "product_id").join(
-        F.broadcast(s.categories.select("category_id")), "category_id"
+        s.categories.select("category_id"), "category_id"
     )
 
 
@@ -152,7 +154,7 @@ def best_and_worst_products(spark: SparkSession, store_dir: str) -> DataFrame:
     extremes = per_product.groupBy("category_id").agg(
         F.max("revenue").alias("hi"), F.min("revenue").alias("lo")
     )
-    labelled = per_product.join(F.broadcast(extremes), "category_id").withColumn(
+    labelled = per_product.join(extremes, "category_id").withColumn(
         "label",
         F.when(F.col("revenue") == F.col("hi"), "best").when(F.col("revenue") == F.col("lo"),
                                                              "worst"),
@@ -311,8 +313,9 @@ FROM store_orders WHERE status = 'delivered'
 def items_per_order(spark: SparkSession, store_dir: str) -> DataFrame:
     """Every order line with the number of lines carrying its order_id."""
     items = Store(spark, store_dir).items.select("item_id", "order_id", "product_id")
-    counts = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines_in_order"))
-    return conform(items.join(counts, "order_id"),
+    # An order has a handful of lines, so a window per order is one shuffle and no join.
+    counted = items.withColumn("lines_in_order", F.count(F.lit(1)).over(W.partitionBy("order_id")))
+    return conform(counted,
                    "item_id bigint, order_id bigint, product_id bigint, lines_in_order bigint")
 
 
@@ -327,8 +330,8 @@ def share_of_order(spark: SparkSession, store_dir: str) -> DataFrame:
     items = Store(spark, store_dir).items.select(
         "item_id", "order_id", line_value().alias("value")
     )
-    totals = items.groupBy("order_id").agg(F.sum("value").alias("_order_value"))
-    result = items.join(totals, "order_id").withColumn(
+    order_value = F.sum("value").over(W.partitionBy("order_id"))
+    result = items.withColumn("_order_value", order_value).withColumn(
         "share_pct",
         F.round(F.col("value") * 100 / F.nullif(F.col("_order_value"), F.lit(0)), 1),
     )

@@ -6,16 +6,18 @@
 * ``write_partitioned``: one folder per value of a low-cardinality column,
   sorted by a second column inside; an equality on the first prunes folders
   and a range on the second skips row groups.
-* ``write_covering``: a narrow copy of the columns a lookup needs, bucketed
-  and sorted by the lookup key, so a point lookup reads one bucket.
+* ``write_covering``: a narrow copy of the columns a lookup needs, one folder
+  per hash bucket of the lookup key and sorted by it inside, so a point lookup
+  reads one bucket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PARTITION_PREFIX = "_"
+BUCKET = "bucket"
 
 
 def write_clustered(df: DataFrame, path: str, keys: list[str], files: int | None = None) -> str:
@@ -53,18 +55,27 @@ def partition_filter(by: str, value: str):
         (F.col(by) == F.lit(value))
 
 
-def write_covering(df: DataFrame, table: str, path: str, key: str, include: list[str],
-                   buckets: int) -> str:
-    """Save a narrow copy of (key, *include) bucketed and sorted by key as a catalog table."""
-    df.select(key, *include).write.mode("overwrite").bucketBy(buckets, key).sortBy(key) \
-        .option("path", path).saveAsTable(table)
-    return table
+def bucket_of(key, buckets: int) -> Column:
+    """The hash bucket, from 0 to ``buckets`` - 1, that a key belongs to."""
+    return F.pmod(F.hash(key), F.lit(buckets))
 
 
-def enable_bucket_pruning(spark: SparkSession) -> None:
-    """Let point lookups on bucketed tables read only the matching bucket.
+def write_covering(df: DataFrame, path: str, key: str, include: list[str], buckets: int) -> str:
+    """Write a narrow copy of (key, *include) in one folder per bucket, sorted by key inside.
 
-    Spark otherwise turns a bucketed scan into a plain scan when no join or
-    aggregate needs the bucketing, and then reads every bucket.
+    Range-partitioning on (bucket, key, *include) gives most buckets one file and
+    spreads a bucket with a very frequent key over several.
     """
-    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    order = [BUCKET, key, *include]
+    df.select(key, *include).withColumn(BUCKET, bucket_of(F.col(key), buckets)) \
+        .repartitionByRange(buckets, *order).sortWithinPartitions(*order) \
+        .write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    return path
+
+
+def key_filter(key: str, value: Column, buckets: int) -> Column:
+    """Filter on the bucket folder of a value (prunes folders) and on the value itself.
+
+    ``value`` must have the key's type, which its hash depends on.
+    """
+    return (F.col(BUCKET) == bucket_of(value, buckets)) & (F.col(key) == value)

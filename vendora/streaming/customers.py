@@ -34,5 +34,5 @@ def stream_customer_scd2(spark: SparkSession, store_dir: str, out_dir: str | Non
 
     run_until_caught_up(stream_table(spark, store_dir, "customer_updates", max_files_per_trigger),
                         apply_batch, f"{root}/_checkpoint", "customer_scd2")
-    report("stream_customer_scd2", table=table.root)
+    report(spark, table.root, "stream_customer_scd2", table=table.root)
     return conform(table.latest(), CUSTOMER_DIM.ddl)

@@ -27,8 +27,8 @@ def stream_fact_append(spark: SparkSession, store_dir: str, as_of="2026-01-01",
     The dimensions and calendar are loaded first; each micro-batch of lines
     is joined with the static delivered orders, customers, products and
     categories, resolved to current keys and written to its own fact
-    partition (a replay replaces it).  Keys continue after the largest key of
-    the earlier batches.  Delivered lines whose customer, product or category
+    partition (a replay replaces it).  Keys continue after the largest key given
+    out so far, which is recorded before a batch's rows are written.  Delivered lines whose customer, product or category
     does not exist go to ``lines_without_dimensions``, lines dated outside the
     calendar to ``lines_outside_calendar``.
     """
@@ -49,11 +49,12 @@ def stream_fact_append(spark: SparkSession, store_dir: str, as_of="2026-01-01",
     def append_batch(lines: DataFrame, batch_id: int) -> None:
         attributed = staged_lines(store.with_items(lines), as_of)
         found, missing = resolve_keys(attributed, customers, products, calendar)
-        earlier = read_table(spark, fact_path, fact_ddl).where(F.col(BATCH) != batch_id)
+        base = wh.max_key("fact_sales", "sale_sk", read_table(spark, fact_path, fact_ddl))
         keyed = next_keys(found, ["order_id", "product_id", "quantity", "amount"], "sale_sk",
-                          existing=earlier).withColumns({
+                          existing=wh.key_frame("sale_sk", base)).withColumns({
             "loaded_on": F.lit(None).cast("date"),
             "sale_month": F.floor(F.col("date_sk") / 100).cast("int")})
+        wh.record_max_key("fact_sales", base + keyed.count())
         write_batch(conform(keyed, FACT), fact_path, batch_id)
         sold = lines.join(delivered, "order_id")
         complete = sold.join(store.customers, "customer_id", "left_semi") \
@@ -63,7 +64,7 @@ def stream_fact_append(spark: SparkSession, store_dir: str, as_of="2026-01-01",
 
     run_until_caught_up(stream_table(spark, store_dir, "order_items", max_files_per_trigger),
                         append_batch, wh.path("_checkpoint"), "fact_append")
-    report("stream_fact_append", fact=fact_path)
+    report(spark, fact_path, "stream_fact_append", fact=fact_path)
     fact = read_table(spark, fact_path, fact_ddl)
     c = customers.select("customer_sk", "customer_id")
     p = products.select("product_sk", "product_id")

@@ -40,7 +40,7 @@ def stream_stage_orders(spark: SparkSession, store_dir: str, out_dir: str | None
     orders = stream_table(spark, store_dir, "store_orders", max_files_per_trigger) \
         .join(customers, "customer_id").dropDuplicates(["order_id"])
     run_until_caught_up(orders, stage_batch, f"{root}/_checkpoint", "stage_orders")
-    report("stream_stage_orders", table=path)
+    report(spark, path, "stream_stage_orders", table=path)
     return conform(read_table(spark, path, f"{STAGED}, {BATCH} bigint"), STAGED)
 
 
@@ -78,7 +78,7 @@ def stream_daily_revenue(spark: SparkSession, store_dir: str, out_dir: str | Non
              .foreachBatch(merge_batch).option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    report("stream_daily_revenue", table=results.root)
+    report(spark, results.root, "stream_daily_revenue", table=results.root)
     return conform(results.latest(), DAILY)
 
 

@@ -67,5 +67,5 @@ def stream_sale_registration(spark: SparkSession, store_dir: str, as_of="2026-01
 
     run_until_caught_up(stream_table(spark, store_dir, "sale_requests", max_files_per_trigger),
                         register_batch, f"{root}/_checkpoint", "sale_registration")
-    report("stream_sale_registration", folder=root)
+    report(spark, marks, "stream_sale_registration", folder=root)
     return conform(registered("outcomes"), OUTCOME_COLUMNS)
