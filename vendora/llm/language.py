@@ -154,7 +154,9 @@ def identify(text: Column, network: ByteNetwork | None) -> Column:
     """Struct column (``lang``, ``score``) of a text column.
 
     A text without letters (or NULL), and any text if no network could be
-    trained, is undetermined with score 0.
+    trained, is undetermined with score 0.  The column is marked as
+    nondeterministic, though it isn't, so that Spark never judges a text twice
+    when both a filter and a result use it.
     """
 
     @F.pandas_udf("lang string, score double")
@@ -171,7 +173,7 @@ def identify(text: Column, network: ByteNetwork | None) -> Column:
                 rows.append((network.languages[best], float(probs[best] / probs.sum())))
             yield pd.DataFrame(rows, columns=["lang", "score"])
 
-    return predict(text)
+    return predict.asNondeterministic()(text)
 
 
 def identify_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
