@@ -141,8 +141,14 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     usable = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
                              F.xxhash64(text_col).alias("pick")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    # One row per language, as many as the network has outputs.  The least hashes of a
+    # language are surely below twice their expected bound, so few rows are ranked.
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("pick").alias("texts"))
+    place = F.col("pick") / float(1 << 64) + 0.5
+    low = (usable.select("lang", "pick").join(F.broadcast(sizes), "lang")
+           .where(place * F.col("texts") < 2 * SAMPLE_PER_LANGUAGE))
     nth = F.row_number().over(W.partitionBy("lang").orderBy("pick"))
-    picked = (usable.select("lang", "pick").distinct().withColumn("nth", nth)
+    picked = (low.select("lang", "pick").distinct().withColumn("nth", nth)
               .where(F.col("nth") <= SAMPLE_PER_LANGUAGE).drop("nth"))
     sample = (usable.join(F.broadcast(picked), ["lang", "pick"])
               .select("lang", "pick", spread("text").alias("windows"))
