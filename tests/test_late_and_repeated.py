@@ -7,9 +7,9 @@ import os
 import time
 
 from store_fixture import CATEGORIES, D, day, ts, write_store
-from vendora.plans import changes, dimension_changes, warehouse
+from vendora.plans import arrivals, changes, dimension_changes, warehouse
 from vendora.sources.tables import read_table, write_batch
-from vendora.streaming import facts, orders
+from vendora.streaming import customers, facts, orders
 
 CUSTOMER = (1, "Ana", "a@example.com", "Lima", "SP", day("2023-01-01"))
 PRODUCT = (5, "cup", 1, D("2.00"), 9)
@@ -86,3 +86,36 @@ def test_replay_run_again_keeps_the_versions(spark, tiny_dir, tmp_path):
     first = dimension_changes.scd2_replay_changes(spark, tiny_dir, str(tmp_path)).collect()
     again = dimension_changes.scd2_replay_changes(spark, tiny_dir, str(tmp_path)).collect()
     assert sorted(map(str, first)) == sorted(map(str, again))
+
+
+def test_streamed_changes_fall_into_place_in_any_order(spark, tmp_path):
+    folder = write_store(spark, {"customers": [CUSTOMER]})
+    moves = [(1, 1, "Ana", "Rio", "RJ", ts("2025-08-01 10:00:00")),
+             (2, 1, "Ana", "Bahia", "BA", ts("2025-09-01 10:00:00")),
+             (3, 2, "Rui", "Natal", "RN", ts("2025-09-02 10:00:00")),
+             (4, 1, "Ana", "Rio", "RJ", ts("2025-10-01 10:00:00"))]
+    in_files(spark, folder, "customer_updates", [[moves[i]] for i in (3, 1, 2, 0)])
+    streamed = customers.stream_customer_scd2(spark, folder, str(tmp_path / "s"), max_files_per_trigger=1)
+    keys = [r.customer_sk for r in streamed.collect()]
+    assert len(set(keys)) == len(keys) == 5
+    replayed = dimension_changes.scd2_replay_changes(spark, folder, str(tmp_path / "r"))
+    assert sorted(map(str, streamed.drop("customer_sk").collect())) == sorted(map(str, replayed.collect()))
+
+
+def test_a_load_that_stopped_half_way_runs_again_without_duplicates(spark, tmp_path):
+    late = (2, 1, day("2025-05-05"), "delivered", D("1.00"), ts("2025-07-03 00:00:00"))
+    folder = write_store(spark, {
+        "categories": CATEGORIES, "customers": [CUSTOMER], "products": [PRODUCT],
+        "store_orders": [order(1, "2025-06-01"), late],
+        "order_items": [(1, 1, 5, 1, D("2.00")), (2, 1, 5, 1, D("2.00")), (3, 2, 5, 1, D("2.00"))],
+        "customer_updates": [(1, 1, "Ana", None, "RJ", ts("2025-07-01 00:00:00"))]})
+    root = str(tmp_path)
+    arrivals.load_warehouse_as_arrived(spark, folder, last="2025-07-01", out_dir=root)
+    # The second run writes everything but its completion.
+    arrivals.load_arrived(spark, arrivals.Store(spark, folder), root, dt.date(2025, 8, 1))
+    for _ in range(2):
+        rows = arrivals.load_warehouse_as_arrived(spark, folder, last="2025-09-01", out_dir=root).collect()
+        assert sorted((r.order_id, str(r.loaded_on), r.city, r.state) for r in rows) == [
+            (1, "2025-07-01", "Lima", "SP"), (1, "2025-07-01", "Lima", "SP"), (2, "2025-08-01", None, "RJ")]
+    days = read_table(spark, f"{root}/calendar", "date date").collect()
+    assert len(set(days)) == len(days) and {day("2025-06-01"), day("2025-05-05")} <= {r.date for r in days}

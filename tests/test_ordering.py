@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vendora.operators.keys import next_keys
-from vendora.operators.ordering import neighbours, prefix_sums, sequence_numbers
+from vendora.operators.ordering import last_known, neighbours, prefix_sums, sequence_numbers
 
 
 @pytest.fixture(scope="module")
@@ -123,3 +123,16 @@ def test_running_sum_across_tiny_blocks(spark):
     df = spark.createDataFrame([(i, float(i)) for i in range(1, 6)], "id long, v double")
     got = prefix_sums(df, ["id"], {"run": F.col("v")}, blocks=8).orderBy("id").toPandas()
     assert list(got.run) == [1.0, 3.0, 6.0, 10.0, 15.0]
+
+
+@pytest.mark.parametrize("blocks", [1, 4, 9])
+def test_last_known_value_of_each_group(rows, blocks):
+    pdf, df = rows
+    sparse = F.when(F.col("id") % 40 == 0, F.col("v"))
+    got = last_known(df, ["id"], sparse, "known", ["g"], blocks=blocks).toPandas()
+    ordered = pdf.sort_values("id")
+    seen = ordered["v"].astype(float).where(ordered["id"] % 40 == 0)
+    want = ordered.assign(known=seen.groupby(ordered["g"]).ffill())
+    merged = want.merge(got, on="id", suffixes=("_want", "_got"))
+    assert len(merged) == len(pdf)
+    np.testing.assert_array_equal(merged.known_want.astype(float), merged.known_got.astype(float))

@@ -242,3 +242,31 @@ def neighbours(df: DataFrame, order: Sequence, value: str, lags: Sequence[int] =
         )
     helper = [c for c in result.columns if c.startswith("_") and c not in df.columns]
     return result.drop(*helper)
+
+
+def last_known(df: DataFrame, order: Sequence, value: Column, out: str,
+               partition_by: Sequence[str], blocks: int | None = None) -> DataFrame:
+    """Add the latest non-NULL ``value`` of this and all earlier rows of the group.
+
+    Every block's latest value travels with its group; a row that finds none in
+    its own block takes the latest one of the blocks before, if that belongs to its
+    group.  ``order`` must be unique among rows that have a value.
+    """
+    groups = list(partition_by)
+    order_cols = [_col(c) for c in order]
+    ranged = with_blocks(df.withColumns({"_v": value, _GROUP: F.struct(*groups)}),
+                         [F.col(g) for g in groups] + order_cols, blocks)
+    local = (W.partitionBy(BLOCK, *groups).orderBy(*order_cols)
+             .rowsBetween(W.unboundedPreceding, W.currentRow))
+    newest = F.max(F.when(F.col("_v").isNotNull(),
+                          F.struct(F.col(_GROUP), *[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
+                                   F.col("_v"))))
+    before = W.orderBy(BLOCK).rowsBetween(W.unboundedPreceding, -1)
+    # One row per block: a window over at most ``blocks`` rows.
+    carried = ranged.groupBy(BLOCK).agg(newest.alias("_seen")).select(
+        BLOCK, F.last("_seen", ignorenulls=True).over(before).alias("_seen"))
+    found = ranged.withColumn("_here", F.last("_v", ignorenulls=True).over(local)) \
+        .join(F.broadcast(carried), BLOCK)
+    same_group = F.col("_seen")[_GROUP].eqNullSafe(F.col(_GROUP))
+    return found.withColumn(out, F.coalesce("_here", F.when(same_group, F.col("_seen")["_v"]))) \
+        .select(*df.columns, out)
