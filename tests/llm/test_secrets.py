@@ -20,7 +20,9 @@ DIGEST = "0123456789abcdef" * 2
     (f'token = "{DIGEST}"', f"assign:0:41,hex:9:41"),
     ("paſſword=abcdefgh1", ""),
     ("pwd: monday2024", ""), ("pwd: qwertyuiop", ""), ("login: aaaaaaaaaaaa", ""),
-    ("pwd: x9$Kq2!vLm7#", "guess:5:17"),
+    ("pwd: x9$Kq2!vLm7#", "guess:5:17"), ("passphrase is x9$Kq2!vLm7#", "guess:14:26"),
+    ("login information follows", ""), ("a login is required. You pass responsibilities on", ""),
+    ("login https://example.com/a1b2c3d4", ""),
 ])
 def test_spans(text, spans):
     assert secrets.listed(secrets.find_secrets(text)) == spans

@@ -91,6 +91,16 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
+def _may_be_secret(link: str, value: str) -> bool:
+    """Whether a hinted value can be one at all.
+
+    Without a colon or equals sign the hint may be plain prose (``login information``,
+    ``pass responsibilities on``) or name a page, so the value must hold a digit
+    and be no address.
+    """
+    return link.strip() in (":", "=") or (any("0" <= c <= "9" for c in value) and "://" not in value)
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, str, int]]:
     """Secrets as (start, end, kind, start of the value), by start, then kind.
 
@@ -104,9 +114,9 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str, int]]:
     for kind, pattern in ((ACCESS, _ACCESS), (HEX, _HEX)):
         found += [(m.start(), m.end(), kind, m.start()) for m in pattern.finditer(text)]
     for m in _HINT.finditer(text):
-        free = all(m.end(1) <= start or end <= m.start(1) for start, end, _, _ in found)
-        if free and guess_cost(m[1]) >= HARD_TO_GUESS:
-            found.append((m.start(1), m.end(1), GUESS, m.start(1)))
+        free = all(m.end(2) <= start or end <= m.start(2) for start, end, _, _ in found)
+        if free and _may_be_secret(m[1], m[2]) and guess_cost(m[2]) >= HARD_TO_GUESS:
+            found.append((m.start(2), m.end(2), GUESS, m.start(2)))
     return sorted(found, key=lambda s: (s[0], _ORDER[s[2]]))
 
 
