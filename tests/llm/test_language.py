@@ -17,7 +17,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
     rng = random.Random(1)
     rows = [(made_up(lang, rng.randrange(5, 120), rng), lang) for lang in ("aa", "bb", "cc") for _ in range(60)]
     rng.shuffle(rows)
-    odd = [(None, "aa"), ("", "aa"), ("12 .. 34", "bb"), ("text", None)]
+    odd = [(None, "aa"), ("", "aa"), ("12 .. ½ ²", "bb"), ("text", None)]
     network = language.fit(spark.createDataFrame(rows[:120] + odd, "text string, lang string"))
     test = rows[120:] + [(made_up("cc", 20000, rng), "cc")] + odd
     found = spark.createDataFrame(test, "text string, lang string").select(

@@ -9,7 +9,6 @@ batches and their log probabilities are averaged.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +28,6 @@ EMBEDDING = 8
 SAMPLE_PER_LANGUAGE = 400
 SAMPLE_WINDOWS = 4
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _BATCH = 256
 
 
@@ -170,7 +168,7 @@ def identify(text: Column, network: ByteNetwork | None) -> Column:
         for batch in texts:
             rows = []
             for text in batch:
-                if network is None or not text or not _LETTER.search(text):
+                if network is None or not text or not any(map(str.isalpha, text)):
                     rows.append((UNDETERMINED, 0.0))
                     continue
                 mean = network.log_probs(windows_of(text)).mean(axis=0, dtype=np.float64)
