@@ -27,7 +27,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _HINT = re.compile(r"""(?ai)(?<![a-z0-9])(?:pwd|pass|passphrase|passcode|login|auth|bearer|credentials?"""
                    r"""|(?:private|access|secret|signing)[_ -]?key)(?![a-z0-9])["']?"""
-                   r"""(?:\x20*[:=]\x20*|\x20+is\x20+|\x20+)["']?([!-&(-~]{8,128})""")
+                   r"""(\x20*[:=]\x20*|\x20+is\x20+|\x20+)["']?([!-&(-~]{8,128})""")
 ASSIGN, ACCESS, HEX, GUESS = "assign", "access", "hex", "guess"
 _ORDER = {ASSIGN: 0, ACCESS: 1, HEX: 2, GUESS: 3}
 #: Powers of ten of guesses from which a hinted value counts as a secret.
