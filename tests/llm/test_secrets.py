@@ -23,6 +23,8 @@ DIGEST = "0123456789abcdef" * 2
     ("pwd: x9$Kq2!vLm7#", "guess:5:17"), ("passphrase is x9$Kq2!vLm7#", "guess:14:26"),
     ("login information follows", ""), ("a login is required. You pass responsibilities on", ""),
     ("login https://example.com/a1b2c3d4", ""),
+    ("password: x9$Kq2!vLm7#", "guess:10:22"), ('{"api_key":"x9$Kq2!vLm7#","n":1}', "guess:12:24"),
+    ("password=Winter2024!Xk9$zz", "assign:0:19,guess:9:26"), ("token=abcd1234, then", "assign:0:14"),
 ])
 def test_spans(text, spans):
     assert secrets.listed(secrets.find_secrets(text)) == spans
@@ -34,6 +36,15 @@ def test_known_parts_make_guessing_cheap():
         assert secrets.guess_cost(easy) < hard / 2
 
 
+@pytest.mark.parametrize("text,clean", [
+    ("password=Winter2024!Xk9$zz end", "password=[secret] end"),
+    ("password=Winter2024! end", "password=[secret] end"),
+    ("(token='abcd1234'), end", "(token='[secret]'), end"),
+])
+def test_nothing_of_a_value_stays(text, clean):
+    assert secrets.redacted(text) == clean
+
+
 def test_redaction_and_columns(spark):
     text = f"key token={DIGEST} pwd: x9$Kq2!vLm7# end"
     docs = spark.createDataFrame([(1, text, "a"), (2, None, "b"), (3, "clean", "c")],

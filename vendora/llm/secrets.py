@@ -1,9 +1,9 @@
 """Secrets in text: fixed patterns, and passwords judged by what guessing them costs.
 
-Three kinds of strings are secrets by their form alone: values assigned to names
-like ``password``, access keys and long hexadecimal strings.  Other values stand
-behind weaker hints (``pwd``, ``login``, ``passphrase is``).  For those a dynamic
-programme finds the cheapest way to guess the value as a row of words, dates,
+Three kinds of strings are secrets by their form alone: plain values assigned to
+names like ``password``, access keys and long hexadecimal strings.  Values with
+other symbols, or behind other hints (``pwd``, ``login``, ``passphrase is``), reach
+to the next white space or closing quote.  For those a dynamic programme finds the cheapest way to guess the value as a row of words, dates,
 repeats, keyboard walks and brute-force spans; a value that is expensive even
 then is a secret, while ``login: monday2024`` is not.
 """
@@ -25,9 +25,14 @@ _ASSIGN = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20
                      r"""([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_HINT = re.compile(r"""(?ai)(?<![a-z0-9])(?:pwd|pass|passphrase|passcode|login|auth|bearer|credentials?"""
-                   r"""|(?:private|access|secret|signing)[_ -]?key)(?![a-z0-9])["']?"""
-                   r"""(\x20*[:=]\x20*|\x20+is\x20+|\x20+)["']?([!-&(-~]{8,128})""")
+#: A hint, what links it to its value, and the value in double, single or no quotes.
+_HINT = re.compile(r"""(?ai)((?:(?<![a-z0-9])(?:pwd|pass|passphrase|passcode|login|auth|bearer|credentials?"""
+                   r"""|(?:private|access|secret|signing)[_ -]?key)|password|passwd|secret|token|api[_ -]?key)"""
+                   r"""(?![a-z0-9]))["']?(\x20*[:=]\x20*|\x20+is\x20+|\x20+)"""
+                   r"""(?u:"((?:\\\S|[^\s"]){8,128})|'((?:\\\S|[^\s']){8,128})|(?!["'])(\S{8,128}))""")
+#: What is left of a value behind the end of its plain part, and what may close a sentence there.
+_REST = re.compile(r"""[^\s"']*""")
+_CLOSING = ".,;:)]}>\"'"
 ASSIGN, ACCESS, HEX, GUESS = "assign", "access", "hex", "guess"
 _ORDER = {ASSIGN: 0, ACCESS: 1, HEX: 2, GUESS: 3}
 #: Powers of ten of guesses from which a hinted value counts as a secret.
@@ -104,8 +109,8 @@ def _may_be_secret(link: str, value: str) -> bool:
 def find_secrets(text: str | None) -> list[tuple[int, int, str, int]]:
     """Secrets as (start, end, kind, start of the value), by start, then kind.
 
-    Positions count code points, ends exclusive.  A hinted value that touches a
-    secret of a fixed form is not reported again.  NULL holds none.
+    Positions count code points, ends exclusive.  A hinted value is reported
+    beside a secret of a fixed form only if it holds more than that.  NULL holds none.
     """
     if not text:
         return []
@@ -113,10 +118,13 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str, int]]:
              if m.end(1) - m.start(1) >= 8]
     for kind, pattern in ((ACCESS, _ACCESS), (HEX, _HEX)):
         found += [(m.start(), m.end(), kind, m.start()) for m in pattern.finditer(text)]
+    fixed = [(start, end) for start, end, _, _ in found]
     for m in _HINT.finditer(text):
-        free = all(m.end(2) <= start or end <= m.start(2) for start, end, _, _ in found)
-        if free and _may_be_secret(m[1], m[2]) and guess_cost(m[2]) >= HARD_TO_GUESS:
-            found.append((m.start(2), m.end(2), GUESS, m.start(2)))
+        start, end = m.span(m.lastindex)
+        value = text[start:end]
+        known = any(a <= start < b and not text[b:end].strip(_CLOSING) for a, b in fixed)
+        if not known and _may_be_secret(m[2], value) and guess_cost(value) >= HARD_TO_GUESS:
+            found.append((start, end, GUESS, start))
     return sorted(found, key=lambda s: (s[0], _ORDER[s[2]]))
 
 
@@ -126,9 +134,14 @@ def listed(spans: list[tuple[int, int, str, int]]) -> str:
 
 
 def redacted(text: str | None, mark: str = "[secret]") -> str | None:
-    """The text with the value of every secret replaced by ``mark``."""
+    """The text with the value of every secret replaced by ``mark``.
+
+    An assigned value goes to its end, also where symbols follow its plain part.
+    """
     out, at = [], 0
-    for _, end, _, value in find_secrets(text):
+    for _, end, kind, value in find_secrets(text):
+        if kind == ASSIGN and (rest := _REST.match(text, end)[0]).strip(_CLOSING):
+            end += len(rest)
         if value >= at:
             out += [text[at:value], mark]
         at = max(at, end)
