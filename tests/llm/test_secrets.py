@@ -39,6 +39,7 @@ def test_known_parts_make_guessing_cheap():
 @pytest.mark.parametrize("text,clean", [
     ("password=Winter2024!Xk9$zz end", "password=[secret] end"),
     ("password=Winter2024! end", "password=[secret] end"),
+    ("Bearer " + "x9Kq2vLm7-_." * 50 + " end", "Bearer [secret] end"),
     ("(token='abcd1234'), end", "(token='[secret]'), end"),
 ])
 def test_nothing_of_a_value_stays(text, clean):

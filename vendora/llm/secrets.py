@@ -29,7 +29,7 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _HINT = re.compile(r"""(?ai)((?:(?<![a-z0-9])(?:pwd|pass|passphrase|passcode|login|auth|bearer|credentials?"""
                    r"""|(?:private|access|secret|signing)[_ -]?key)|password|passwd|secret|token|api[_ -]?key)"""
                    r"""(?![a-z0-9]))["']?(\x20*[:=]\x20*|\x20+is\x20+|\x20+)"""
-                   r"""(?u:"((?:\\\S|[^\s"]){8,128})|'((?:\\\S|[^\s']){8,128})|(?!["'])(\S{8,128}))""")
+                   r"""(?u:"((?:\\\S|[^\s"]){8,})|'((?:\\\S|[^\s']){8,})|(?!["'])(\S{8,}))""")
 #: What is left of a value behind the end of its plain part, and what may close a sentence there.
 _REST = re.compile(r"""[^\s"']*""")
 _CLOSING = ".,;:)]}>\"'"
@@ -54,21 +54,39 @@ _NEXT = {a + b for row in WALKS for a, b in zip(row, row[1:])}
 _NEXT |= {pair[::-1] for pair in _NEXT}
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0\d|1[0-2])[-/.]?(?:[0-2]\d|3[01]))?"
                    r"|(?:[0-2]\d|3[01])[-/.]?(?:0\d|1[0-2])[-/.]?(?:(?:19|20)\d\d|\d\d)")
+#: Characters of the longest word or date.
+_LONGEST_PART = max(_LONGEST_WORD, 10)
 _LEET = str.maketrans("4301$5@7", "aeoissat")
 _CLASSES = [(re.compile("[0-9]"), 10), (re.compile("[a-z]"), 26), (re.compile("[A-Z]"), 26),
             (re.compile("[^0-9A-Za-z]"), 33)]
 
 
-def guess_cost(value: str) -> float:
+def _runs(same: list[bool]) -> list[int]:
+    """For each position, how many true values follow each other from there on."""
+    runs = [0] * (len(same) + 1)
+    for at in range(len(same) - 1, -1, -1):
+        runs[at] = runs[at + 1] + 1 if same[at] else 0
+    return runs
+
+
+def guess_cost(value: str, enough: float = math.inf) -> float:
     """Log10 of the guesses needed for ``value``, taken apart in the cheapest way.
 
-    Each further part costs a factor of two for where it begins.
+    Each further part costs a factor of two for where it begins.  Once every way
+    costs ``enough``, the cheapest so far is returned without going on.
     """
     lower, plain = value.lower(), value.lower().translate(_LEET)
     alphabet = math.log10(sum(size for kind, size in _CLASSES if kind.search(value)) or 1)
     best = [0.0] + [math.inf] * len(value)
     join = math.log10(2)
+    repeats = {unit: _runs([False] * unit + [a == b for a, b in zip(value, value[unit:])]) for unit in (1, 2, 3, 4)}
+    walks = _runs([False] + [a + b in _NEXT for a, b in zip(lower, lower[1:])])
+    look = 16
     for at in range(len(value)):
+        if at == look:
+            if (least := min(best[at:])) >= enough:
+                return least
+            look *= 2
         here = best[at] + (join if at else 0)
 
         def reach(end: int, cost: float) -> None:
@@ -82,17 +100,14 @@ def guess_cost(value: str) -> float:
                     reach(end, _RANK[form[at:end]] + extra + case)
         for end in {m.end() for m in [_DATE.match(value, at)] if m}:
             reach(end, math.log10(365 * 130 if end - at > 4 else 130))
-        for unit in (1, 2, 3, 4):
-            end = at + unit
-            while end < len(value) and value[end] == value[end - unit]:
-                end += 1
+        for unit, run in repeats.items():
+            end = at + unit + run[min(at + unit, len(value))]
             if end - at >= max(3, 2 * unit):
                 reach(end, unit * alphabet + math.log10(end - at))
-        end = at + 1
-        while end < len(value) and lower[end - 1:end + 1] in _NEXT:
-            end += 1
-            if end - at >= 3:
-                reach(end, math.log10(len(_NEXT) * (end - at)))
+        # A part that begins inside a walk and leaves it can only begin near its end.
+        last = at + 1 + walks[at + 1]
+        for end in range(max(at + 3, last - _LONGEST_PART), last + 1):
+            reach(end, math.log10(len(_NEXT) * (end - at)))
     return best[-1]
 
 
@@ -123,7 +138,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str, int]]:
         start, end = m.span(m.lastindex)
         value = text[start:end]
         known = any(a <= start < b and not text[b:end].strip(_CLOSING) for a, b in fixed)
-        if not known and _may_be_secret(m[2], value) and guess_cost(value) >= HARD_TO_GUESS:
+        if not known and _may_be_secret(m[2], value) and guess_cost(value, HARD_TO_GUESS) >= HARD_TO_GUESS:
             found.append((start, end, GUESS, start))
     return sorted(found, key=lambda s: (s[0], _ORDER[s[2]]))
 
