@@ -24,6 +24,7 @@ DIGEST = "0123456789abcdef" * 2
     ("login information follows", ""), ("a login is required. You pass responsibilities on", ""),
     ("login https://example.com/a1b2c3d4", ""),
     ("password: x9$Kq2!vLm7#", "guess:10:22"), ('{"api_key":"x9$Kq2!vLm7#","n":1}', "guess:12:24"),
+    ("login credentials: x9$Kq2!vLm7#", "guess:19:31"), ("access key passphrase: x9$Kq2!vLm7#", "guess:23:35"),
     ("password=Winter2024!Xk9$zz", "assign:0:19,guess:9:26"), ("token=abcd1234, then", "assign:0:14"),
 ])
 def test_spans(text, spans):

@@ -134,12 +134,15 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str, int]]:
     for kind, pattern in ((ACCESS, _ACCESS), (HEX, _HEX)):
         found += [(m.start(), m.end(), kind, m.start()) for m in pattern.finditer(text)]
     fixed = [(start, end) for start, end, _, _ in found]
-    for m in _HINT.finditer(text):
+    at = 0
+    while m := _HINT.search(text, at):
+        at = m.end(1)  # What is no secret may hold the next hint.
         start, end = m.span(m.lastindex)
         value = text[start:end]
         known = any(a <= start < b and not text[b:end].strip(_CLOSING) for a, b in fixed)
         if not known and _may_be_secret(m[2], value) and guess_cost(value, HARD_TO_GUESS) >= HARD_TO_GUESS:
             found.append((start, end, GUESS, start))
+            at = end
     return sorted(found, key=lambda s: (s[0], _ORDER[s[2]]))
 
 
