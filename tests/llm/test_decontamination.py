@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from vendora.llm import decontamination as dc
 
 
@@ -41,7 +43,9 @@ def corpus(seed=4):
     return texts + texts[6:9], items
 
 
-def test_hits_equal_a_plain_search(spark):
+@pytest.mark.parametrize("most", [dc.BROADCAST_WINDOWS, 0])
+def test_hits_equal_a_plain_search(spark, monkeypatch, most):
+    monkeypatch.setattr(dc, "BROADCAST_WINDOWS", most)
     texts, items = corpus()
     docs = spark.createDataFrame([(i % 40, t, "k") for i, t in enumerate(texts)], "doc_id long, text string, key string")
     tests = spark.createDataFrame(items, "item_id long, text string")
@@ -55,6 +59,20 @@ def test_hits_equal_a_plain_search(spark):
     assert got == sorted(want)
 
 
+def test_shuffled_windows_leave_the_text_behind(spark, monkeypatch):
+    monkeypatch.setattr(dc, "BROADCAST_WINDOWS", 0)
+    long = " ".join(f"w{i}" for i in range(4000))
+    docs = spark.createDataFrame([(1, long)], "doc_id long, text string")
+    tests = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(50, 70)))], "item_id long, text string")
+    hits = dc.benchmark_hits(docs, tests)
+    node = hits._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().head()
+    moved = node.children().head().output().mkString(" ")
+    assert "own#" in moved and "words#" not in moved.replace("n_words#", "")
+    assert hits.first()["n_words"] == 4000
+
+
 def test_contaminated_documents_go_and_all_others_stay(spark):
     texts, items = corpus(9)
     docs = spark.createDataFrame([(None if i == 8 else i, t) for i, t in enumerate(texts)], "doc_id long, text string")

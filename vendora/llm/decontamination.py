@@ -3,8 +3,9 @@
 Test items are cut into windows of consecutive words.  Their hashes form a
 broadcast set that every window of every document is looked up in; a hit counts
 only if the words themselves are equal.  Everything runs as DataFrame
-expressions.  If the benchmark has more windows than ``BROADCAST_WINDOWS``, the
-same join runs without the broadcast hint.
+expressions.  If the benchmark has more windows than ``BROADCAST_WINDOWS``, both
+sides are shuffled by window instead; each window then takes only its own words
+along, so what is moved grows with the text and not with its square.
 """
 
 from __future__ import annotations
@@ -57,12 +58,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     windows = benchmark_windows(benchmark, window_words=window_words)
     # One row per distinct window length: at most ``window_words`` rows.
     sizes = windows.groupBy(F.size("window").alias("width")).count().collect()
-    if sum(r["count"] for r in sizes) <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
+    small = sum(r["count"] for r in sizes) <= BROADCAST_WINDOWS
     widths = sorted(r["width"] for r in sizes) or [window_words]
     texts = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
         F.xxhash64(text_col).alias("text_key"), normalised_words(F.col(text_col)).alias("words"))
+    texts = texts.withColumn("n_words", F.size("words"))
     # Position 0 stands for the document itself, so that one without hits stays.
     spots = texts
     if len(widths) > 1:
@@ -73,15 +74,26 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     spots = spots.withColumn("at", F.explode(F.sequence(F.lit(0), last)))
     window = F.slice("words", F.greatest("at", F.lit(1)), F.col("width"))
     spots = spots.withColumn("spot", F.when(F.col("at") > 0, F.xxhash64(window)))
+    document = ["id", "text_key", "n_words"]
+    if small:
+        windows = F.broadcast(windows)
+    else:
+        # Only position 0 describes the document; its key spreads these rows and meets no window.
+        first = F.col("at") == 0
+        spots = spots.select(
+            "row", *[F.when(first, F.col(c)).alias(c) for c in document], "at", "width",
+            F.when(first, F.xxhash64("row")).otherwise(F.col("spot")).alias("spot"),
+            F.when(~first, window).alias("own"))
+        window = F.col("own")
     found = spots.join(windows, (F.col("spot") == F.col("key")) & (F.col("window") == window), "left")
     span = F.struct(F.col("at").alias("start"), (F.col("at") + F.col("width")).alias("end"))
-    return (found.where("at = 0 or key is not null")
-            .select("row", "id", "text_key", F.size("words").alias("n_words"), "items",
-                    F.when(F.col("key").isNotNull(), span).alias("span"))
-            .groupBy("row", "id", "text_key", "n_words")
-            .agg(F.array_sort(F.collect_list("span")).alias("spans"),
-                 F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
-            .drop("row"))
+    found = found.where("at = 0 or key is not null").select(
+        "row", *document, "items", F.when(F.col("key").isNotNull(), span).alias("span"))
+    spans = F.array_sort(F.collect_list("span")).alias("spans")
+    items = F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")
+    if small:
+        return found.groupBy("row", *document).agg(spans, items).drop("row")
+    return found.groupBy("row").agg(*[F.max(c).alias(c) for c in document], spans, items).drop("row")
 
 
 def hit_words(spans: Column) -> Column:
