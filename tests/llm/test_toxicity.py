@@ -33,6 +33,15 @@ def test_toxic_texts_are_found_and_others_left_alone(spark):
     assert all(0 <= r["s"]["severity"] <= 2 for r in found)
 
 
+def test_short_insults_count_as_whole_words():
+    rows = [(text.replace("zorgling", "zog").replace("ZORGLED", "Zog").replace("Zorgle", "zog").replace("blimfy", "zog"),
+             toxic) for _, text, _, toxic in texts(300, 5)]
+    model = toxicity.train([r[0] for r in rows], [r[1] for r in rows])
+    score = lambda text: model.above(model.features(text)[None])[0, 0]
+    assert model.stems == ["zog"]
+    assert score("you zog, ZOG! zog") >= 0.5 > score("zogar zogar zogar")
+
+
 def test_thresholds_rise_and_one_kind_of_label_finds_nothing():
     rows = texts(200, 3)
     model = toxicity.train([r[1] for r in rows], [2 * r[3] if r[2] else r[3] for r in rows])

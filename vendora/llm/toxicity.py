@@ -5,7 +5,8 @@ of weights serves all thresholds: ``P(grade > k) = sigmoid(w.x - t_k)`` with
 rising ``t_k``.  The expected severity is the sum of those probabilities.
 
 Features are stems: the first letters of a word, in any case, which also catch
-endings that the training texts do not show.  Each has two values: whether it
+endings that the training texts do not show.  Words too short for a stem count
+only whole.  Each has two values: whether it
 occurs, and how often, over the square root of the text's length, so that a long
 text may hold some stems by chance.  Only stems that clearly tell toxic from
 other texts are used.
@@ -41,9 +42,15 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall(text.lower()) if text else []
 
 
+def _is_short(stem: str) -> bool:
+    """Whether this is a whole word, too short to stand for words that begin with it."""
+    return len(stem) < STEM_LETTERS[0]
+
+
 def stems_of(words: list[str]) -> set[tuple[str, int]]:
-    """Beginnings of the words: (stem, 1) if one occurs, (stem, 2) also if it does so again."""
+    """Beginnings of the words, and short words whole: (stem, 1) if one occurs, (stem, 2) also if it does so again."""
     counts = Counter(w[:n] for w in words for n in STEM_LETTERS if n <= len(w))
+    counts.update(w for w in words if _is_short(w))
     return {(s, n) for s, times in counts.items() for n in range(1, min(times, 2) + 1)}
 
 
@@ -57,7 +64,8 @@ class SeverityModel:
 
     @cached_property
     def pattern(self) -> re.Pattern:
-        return re.compile(rf"(?<![^\W\d_])(?:{'|'.join(map(re.escape, self.stems)) or '(?!)'})")
+        forms = [re.escape(s) + (r"(?![^\W\d_])" if _is_short(s) else "") for s in self.stems]
+        return re.compile(rf"(?<![^\W\d_])(?:{'|'.join(forms) or '(?!)'})")
 
     def features(self, text: str | None) -> np.ndarray:
         """Presence, then frequency of each stem; all zero for a text without words."""
@@ -89,7 +97,7 @@ def telling_stems(texts: Sequence[list[str]], toxic: np.ndarray) -> list[str]:
     for stem in sorted(scores, key=lambda s: (-scores[s], s)):
         if scores[stem] < _CHI_SQUARE:
             break
-        if not any(stem.startswith(c) or c.startswith(stem) for c in chosen):
+        if _is_short(stem) or not any(stem.startswith(c) or c.startswith(stem) for c in chosen if not _is_short(c)):
             chosen.append(stem)
     return sorted(chosen)
 
