@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from vendora.llm import packing
 
 TEXTS = [None, "", " ", "Don't stop", "two  spaces\n\n and\ttabs \n", "é ü ñ – 漢字 🙂", "a\x1c b\x85c\xa0d",
-         "<|endoftext|> inside", "word " * 3000, "x" * 5000, "Don't stop"]
+         "<|endoftext|> inside", "word " * 3000, "x" * 5000, " " * 1_000_000, "Don't stop"]
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +30,17 @@ def test_encoder_equals_the_tokenizer(tokenizer):
         assert encode(text).tolist() == ids, repr(text)
 
 
+def test_endless_blanks_are_encoded(tokenizer):
+    text = "before" + " " * 1_500_000 + "after"
+    ids = tokenizer.encode(text, add_special_tokens=False).ids
+    assert packing.Encoder(packing.tokenizer_path(None))(text).tolist() == ids
+
+
+def test_special_names_can_be_plain_text():
+    encode = packing.Encoder(packing.tokenizer_path(None), special=False)
+    assert 50256 not in encode("<|endoftext|> inside").tolist()
+
+
 def test_every_document_is_packed_whole(spark, tokenizer):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)],
                                  "doc_id long, text string, length string").repartition(3)

@@ -22,6 +22,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -42,7 +43,7 @@ _PIECES = ("id {id}, piece int, start long, length long, ids_crc32 long, task in
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a byte-level vocabulary file."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in plain]
@@ -53,10 +54,13 @@ class Encoder:
     """Token ids of a text, as the ``tokenizers`` library gives them for a vocabulary file.
 
     For a plain byte-level vocabulary, whose ids rise in the order of its merges,
-    ``tiktoken`` gives the same ids several times faster and is used instead.
+    ``tiktoken`` gives the same ids several times faster and is used instead.  Its
+    pattern search gives up on hundreds of thousands of blanks in a row; such a
+    text goes to ``tokenizers``.  Without ``special``, the names of special tokens
+    are plain text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: bool = True):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model, before = spec["model"], spec["pre_tokenizer"] or {}
@@ -65,25 +69,34 @@ class Encoder:
                  and not before.get("add_prefix_space") and before.get("use_regex", True)
                  and not spec["normalizer"]
                  and all(model["vocab"].get(a + b) == 256 + n for n, (a, b) in enumerate(merged)))
+        self._path, self._special, self._fast = path, special, None
         if plain:
-            letters = _byte_letters()
-            special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+            letters = byte_letters()
+            names = {t["content"]: t["id"] for t in spec["added_tokens"]}
             ranks = {bytes(letters[c] for c in token): n for token, n in model["vocab"].items()
-                     if token not in special}
-            coder = tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT,
-                                      mergeable_ranks=ranks, special_tokens=special)
-            self._encode = lambda text: coder.encode_to_numpy(text, allowed_special="all")
-        else:
-            whole = Tokenizer.from_file(path)
-            self._encode = lambda text: whole.encode(text, add_special_tokens=False).ids
+                     if token not in names}
+            coder = tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks,
+                                      special_tokens=names if special else {})
+            self._fast = lambda text: coder.encode_to_numpy(text, allowed_special="all")
+
+    @cached_property
+    def _whole(self) -> Tokenizer:
+        whole = Tokenizer.from_file(self._path)
+        whole.encode_special_tokens = not self._special
+        return whole
 
     def __call__(self, text: str) -> np.ndarray:
-        return np.asarray(self._encode(text), dtype="<u4")
+        if self._fast:
+            try:
+                return np.asarray(self._fast(text), dtype="<u4")
+            except ValueError:  # the pattern search ran out of room
+                pass
+        return np.asarray(self._whole.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
 
-def tokenizer_path(path: str | None) -> str:
-    """The given file, else the default vocabulary in this process's ``TOKENIZER_DIR``."""
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(path: str | None, name: str = TOKENIZER) -> str:
+    """The given file, else the named vocabulary in this process's ``TOKENIZER_DIR``."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_pieces(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
