@@ -13,14 +13,15 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def staged(df: DataFrame, job: str) -> DataFrame:
+def staged(df: DataFrame, job: str, folders: str | None = None) -> DataFrame:
     """Write ``df`` once into the shared folder and read it back.
 
     Work done before this point is not repeated by later branches, and a lost
-    executor re-reads the files instead of recomputing them.
+    executor re-reads the files instead of recomputing them.  Rows are laid out in
+    a folder for each value of the column ``folders``, if given.
     """
     path = new_run_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=folders)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
