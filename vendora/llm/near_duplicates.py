@@ -110,7 +110,7 @@ def _chain_keys(prints: DataFrame, max_bits: int) -> DataFrame:
     return prints.select(F.explode(F.array(*keys)).alias("k")).select("k.*")
 
 
-def _settle(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+def settle(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Merge the groups of the linked positions ``a[i]`` and ``b[i]``; roots are least positions."""
     while True:
         ra, rb = roots[a], roots[b]
@@ -143,7 +143,7 @@ def bucket_links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> np.ndar
         if not len(rows):
             return roots
         near = rows[_within_budget(prints[rows], prints[rows + step], max_bits)]
-        _settle(roots, near, near + step)
+        settle(roots, near, near + step)
         step += 1
 
 
