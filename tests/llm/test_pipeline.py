@@ -30,5 +30,14 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, path).collect()} == {0, 3, 6}
 
 
+def test_unlabelled_documents_stay(spark):
+    """Without a language to learn, only texts without letters go; an input may have any other columns."""
+    rows = [(1, "some words", None, "a"), (2, "42", None, "b"), (3, None, "en", "c"), (4, "more", "und", "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, found string")
+    kept = corpus_pipeline.keep_identified(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == [rows[0], rows[3]]
+
+
 def test_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder(spark, tmp_path, [])).count() == 0

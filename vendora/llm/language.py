@@ -138,7 +138,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
 
     usable = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
                              F.xxhash64(text_col).alias("pick")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        (F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
     # One row per language, as many as the network has outputs.  The least hashes of a
     # language are surely below twice their expected bound, so few rows are ranked.
     sizes = usable.groupBy("lang").agg(F.approx_count_distinct("pick").alias("texts"))
@@ -157,8 +157,8 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
 def identify(text: Column, network: ByteNetwork | None) -> Column:
     """Struct column (``lang``, ``score``) of a text column.
 
-    A text without letters (or NULL), and any text if no network could be
-    trained, is undetermined with score 0.  The column is marked as
+    A text without letters (or NULL) is undetermined with score 0.  If no network
+    could be trained, other texts have a NULL language.  The column is marked as
     nondeterministic, though it isn't, so that Spark never judges a text twice
     when both a filter and a result use it.
     """
@@ -168,9 +168,12 @@ def identify(text: Column, network: ByteNetwork | None) -> Column:
         for batch in texts:
             rows = []
             for text in batch:
-                if network is None or not text or not any(map(str.isalpha, text)):
+                if not text or not any(map(str.isalpha, text)):
                     rows.append((UNDETERMINED, 0.0))
                     continue
+                if network is None:
+                    rows.append((None, 0.0))
+                    continue
                 mean = network.log_probs(windows_of(text)).mean(axis=0, dtype=np.float64)
                 probs = np.exp(mean - mean.max())
                 best = int(probs.argmax())
