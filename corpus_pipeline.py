@@ -16,10 +16,11 @@ from vendora.llm.corpus import corpus_table, staged
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language (no letter, or NULL); fill in languages that are missing."""
-    network = language.fit(docs)
-    found = docs.withColumn("_found", language.identify(F.col("text"), network))
-    return (found.where(F.col("_found.lang") != language.UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns))
+    found = docs.select(F.struct("*").alias("doc"),
+                        language.identify(F.col("text"), language.fit(docs)).alias("found"))
+    columns = [F.coalesce("doc.lang", "found.lang").alias(c) if c == "lang" else F.col("doc")[c].alias(c)
+               for c in docs.columns]
+    return found.where(~F.col("found.lang").eqNullSafe(language.UNDETERMINED)).select(*columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
