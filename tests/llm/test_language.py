@@ -28,6 +28,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert all(0 <= r["f"]["score"] <= 1 for r in found)
 
 
-def test_without_labels_everything_is_undetermined(spark):
-    docs = spark.createDataFrame([("some text", None)], "text string, lang string")
-    assert docs.select(language.identify(docs.text, language.fit(docs)).alias("f")).first()["f"]["lang"] == "und"
+def test_without_labels_the_language_is_unknown(spark):
+    docs = spark.createDataFrame([("some text", None), ("42", None)], "text string, lang string")
+    found = docs.select("text", language.identify(docs.text, language.fit(docs)).alias("f")).collect()
+    assert {r["text"]: r["f"]["lang"] for r in found} == {"some text": None, "42": "und"}
