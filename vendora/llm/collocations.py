@@ -15,28 +15,32 @@ a longer phrase starts earlier or needlessly; its count is exact all the same.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from .corpus import corpus_table, staged
 
-SHARDS = 4
+SHARDS = 2
 MIN_COUNT = 10
 LONGEST = 3
 #: Cells of the table for each phrase length; the tables travel to every task.
 CELLS = 1 << 22
 #: Words that a task holds before it passes on their counts.
-_HELD_WORDS = 1 << 21
+_HELD_WORDS = 1 << 20
 _NEVER = 255
+_KEY_BYTES = 8  # of each word in a phrase's key
 _STOPS = re.compile(rb"[.,;:!?\x0A-\x0D]+")
 _BREAK = b"."  # can't be a word, so it marks where a piece ends
+_COUNTS = pa.schema([("phrase", pa.binary()), ("lang", pa.string()), ("word", pa.string()),
+                     ("start", pa.int32()), ("n", pa.int64())])
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -46,8 +50,14 @@ def words_of(text: str | None) -> list[bytes]:
     return _STOPS.sub(b" . ", text.encode("utf-8", "surrogatepass")).lower().split()
 
 
-class Counter:
-    """Counts the phrases of a batch of words that are due in one scan.
+def _extended(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of phrases that go on with a further word."""
+    mixed = (phrases * np.uint64(0x9E3779B97F4A7C15) + words) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return mixed ^ (mixed >> np.uint64(29))
+
+
+class WordBuffer:
+    """Words of several texts, and the phrases in them that one scan has to count.
 
     ``reached[n]`` holds, for phrases of ``n`` words, the scan at which each cell
     reached the threshold.
@@ -58,81 +68,91 @@ class Counter:
         self.clear()
 
     def clear(self) -> None:
-        self._codes: dict[str, dict[bytes, int]] = {}
-        self._names: list[tuple[str, bytes]] = []
-        self._parts: list[np.ndarray] = []
+        self._numbers: dict[str, dict[bytes, int]] = {}
+        self._words: list[tuple[str, bytes]] = []
+        self._texts: list[np.ndarray] = []
         self.held = 0
 
     def add(self, lang: str, words: list[bytes]) -> None:
-        codes = self._codes.setdefault(lang, {_BREAK: -1})
-        for word in set(words).difference(codes):
-            codes[word] = len(self._names)
-            self._names.append((lang, word))
-        self._parts.append(np.array([*map(codes.__getitem__, words), -1], dtype=np.int64))
+        numbers = self._numbers.setdefault(lang, {_BREAK: -1})
+        for word in set(words).difference(numbers):
+            numbers[word] = len(self._words)
+            self._words.append((lang, word))
+        self._texts.append(np.array([*map(numbers.__getitem__, words), -1], dtype=np.int64))
         self.held += len(words)
 
-    def _cells(self, names: list[tuple[str, bytes]], length: int) -> np.ndarray:
+    def _ready(self, length: int, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Scan at which phrases reached the threshold: not before their own count starts."""
         table = self._reached[length]
-        at = [zlib.crc32(phrase, zlib.crc32(lang.encode() + b"\n")) for lang, phrase in names]
-        return table[np.array(at, dtype=np.int64) & (len(table) - 1)].astype(np.int64)
-
-    def counts(self) -> Iterator[pd.DataFrame]:
-        """Counts of the words and phrases that this scan is part of the cycle of."""
-        codes = np.concatenate(self._parts) if self._parts else np.zeros(0, dtype=np.int64)
-        names, at = self._names, np.flatnonzero(codes >= 0)
-        phrase = codes[at]                         # number of the phrase starting at each place
-        starts = np.ones(len(names), dtype=np.int64)
-        for length in range(1, self._longest + 1):
-            due = starts > self._scan - self._shards
-            times = np.bincount(phrase, minlength=len(names))
-            if due.any():
-                rows = np.flatnonzero(due)
-                yield pd.DataFrame({"lang": [names[r][0] for r in rows], "length": np.int32(length),
-                                    "phrase": [names[r][1].decode("utf-8", "replace") for r in rows],
-                                    "n": times[rows]})
-            if length == self._longest or not len(names):
-                return
-            # A phrase can't reach the threshold before its own count starts.
-            ready = np.maximum(self._cells(names, length), starts)
-            whole = np.full(len(codes) + 1, -1, dtype=np.int64)
-            whole[at] = phrase
-            at = at[whole[at + 1] >= 0]
-            left, right = whole[at], whole[at + 1]
-            begins = np.maximum(ready[left], ready[right]) + 1
-            going = begins <= self._scan
-            if length + 1 == self._longest:  # nothing builds on phrases that have been counted
-                going &= begins > self._scan - self._shards
-            at, left, begins = at[going], left[going], begins[going]
-            last = codes[at + length]
-            keys, first, phrase = np.unique(left * (len(self._names) + 1) + last,
-                                            return_index=True, return_inverse=True)
-            names = [(names[a][0], names[a][1] + b" " + self._names[b][1])
-                     for a, b in zip(left[first].tolist(), last[first].tolist())]
-            starts = begins[first]
+        return np.maximum(table[hashes & np.uint64(len(table) - 1)], starts)
+
+    def counts(self) -> Iterator[pa.RecordBatch]:
+        """Rows to add up by phrase: the words, then longer and longer phrases."""
+        if not self._words:
+            return
+        text = np.concatenate(self._texts)
+        keys = np.array([xxhash.xxh64_intdigest(word, seed=xxhash.xxh32_intdigest(lang))
+                         for lang, word in self._words] + [0], dtype=np.uint64)
+        if self._scan <= self._shards:
+            langs, words = zip(*self._words)
+            yield self._batch(keys[:-1, None], 1, np.bincount(text[text >= 0]), pa.array(langs, pa.string()),
+                              pa.array([w.decode("utf-8", "replace") for w in words], pa.string()))
+        ready = self._ready(1, keys, np.ones(len(keys), dtype=np.int16))
+        ready[-1] = _NEVER  # the end of a piece
+        word, ready = keys[text], ready[text]
+        phrase = word
+        for length in range(2, self._longest + 1):
+            starts = np.maximum(ready[:-1], ready[1:]) + 1
+            due = np.flatnonzero((starts <= self._scan) & (starts > self._scan - self._shards))
+            yield self._batch(np.stack([word[due + i] for i in range(length)], axis=1), starts[due],
+                              np.ones(len(due), dtype=np.int64))
+            if length < self._longest:
+                phrase = _extended(phrase[:-1], word[length - 1:])
+                ready = self._ready(length, phrase, starts)
+
+    @staticmethod
+    def _batch(keys: np.ndarray, starts, times: np.ndarray, lang=None, word=None) -> pa.RecordBatch:
+        ends = np.arange(len(keys) + 1, dtype="<i4") * (keys.shape[1] * _KEY_BYTES)
+        phrase = pa.Array.from_buffers(pa.binary(), len(keys), [
+            None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(keys, dtype="<u8"))])
+        none = pa.nulls(len(keys), pa.string())
+        return pa.RecordBatch.from_arrays(
+            [phrase, none if lang is None else lang, none if word is None else word,
+             pa.array(np.broadcast_to(starts, len(keys)).astype("i4")), pa.array(times)], schema=_COUNTS)
 
 
 def _scan_counts(shard: DataFrame, scan: int, shards: int, longest: int, reached) -> DataFrame:
-    """Counts that one scan adds; ``reached`` is a broadcast variable."""
+    """Rows that one scan adds; ``reached`` is a broadcast variable."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = Counter(scan, shards, longest, reached.value)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buffer = WordBuffer(scan, shards, longest, reached.value)
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                counter.add(lang, words_of(text))
-                if counter.held >= _HELD_WORDS:
-                    yield from counter.counts()
-                    counter.clear()
-        yield from counter.counts()
+            for lang, text in zip(batch.column("lang"), batch.column("text")):
+                buffer.add(lang.as_py(), words_of(text.as_py()))
+                if buffer.held >= _HELD_WORDS:
+                    yield from buffer.counts()
+                    buffer.clear()
+        yield from buffer.counts()
 
-    found = shard.mapInPandas(count, "lang string, length int, phrase string, n long")
-    return found.groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))
+    return shard.select("lang", "text").mapInArrow(
+        count, "phrase binary, lang string, word string, start int, n long")
 
 
-def _newly_reached(totals: DataFrame, min_count: int, longest: int, cells: int) -> dict[int, np.ndarray]:
+def _newly_reached(counts: DataFrame, min_count: int, longest: int, cells: int) -> dict[int, np.ndarray]:
     """Cells of phrases at or above the threshold, as one bit each: a fixed number of bytes."""
-    cell = F.crc32(F.concat("lang", F.lit("\n"), "phrase")).bitwiseAND(F.lit(cells - 1)) + 1  # bits count from 1
-    bits = (totals.where((F.col("n") >= min_count) & (F.col("length") < longest))
-            .select("length", cell.alias("cell"))
+
+    @F.pandas_udf("long")
+    def cell(phrases: pd.Series, lengths: pd.Series) -> pd.Series:
+        out = pd.Series(0, index=phrases.index, dtype="int64")
+        for length in lengths.unique():
+            rows = lengths == length
+            words = np.frombuffer(b"".join(phrases[rows]), dtype="<u8").reshape(-1, length)
+            hashes = reduce(_extended, words.T)
+            out[rows] = (hashes & np.uint64(cells - 1)).astype("i8") + 1  # bits count from 1
+        return out
+
+    bits = (counts.where((F.col("n") >= min_count) & (_length() < longest))
+            .select(_length().alias("length"), cell("phrase", _length()).alias("cell"))
             .groupBy("length", F.bitmap_bucket_number("cell").alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")).collect())
     found = {n: np.zeros(cells + (1 << 15), dtype=bool) for n in range(1, longest)}
@@ -143,11 +163,28 @@ def _newly_reached(totals: DataFrame, min_count: int, longest: int, cells: int)
     return {n: held[:cells] for n, held in found.items()}
 
 
+def _length():
+    """Words of the phrase that a key stands for."""
+    return (F.octet_length("phrase") / _KEY_BYTES).cast("int")
+
+
+def _named(counts: DataFrame) -> DataFrame:
+    """``(lang, length, phrase, n)`` with the words that the keys stand for."""
+    words = counts.where(_length() == 1).select(F.col("phrase").alias("key"), "lang", "word")
+    keys = F.transform(F.sequence(F.lit(1), _length()),
+                       lambda i: F.substring(F.col("phrase"), (i - 1) * _KEY_BYTES + 1, F.lit(_KEY_BYTES)))
+    spelled = F.array_sort(F.collect_list(F.struct("at", "word")))
+    return (counts.select("phrase", "n", F.posexplode(keys).alias("at", "key")).join(words, "key")
+            .groupBy("phrase", "n", "lang").agg(spelled.alias("words"))
+            .select("lang", F.size("words").alias("length"),
+                    F.array_join("words.word", " ").alias("phrase"), "n"))
+
+
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                   longest: int = LONGEST, min_count: int = MIN_COUNT, shards: int = SHARDS,
-                  cells: int = CELLS) -> DataFrame:
-    """``(lang, length, phrase, n)``: exact counts of all words, and of all phrases up to
-    ``longest`` words that occur ``min_count`` times or more (and of some that don't).
+                  cells: int = CELLS) -> tuple[DataFrame, DataFrame]:
+    """``(lang, length, phrase, n)`` of all phrases of up to ``longest`` words that occur
+    ``min_count`` times or more, and ``(lang, n)`` with the number of words in each language.
 
     A NULL language is ``und``; a NULL text is empty.
     """
@@ -155,26 +192,29 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     dealt = staged(docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"),
                                (F.monotonically_increasing_id() % shards).alias("shard")), "phrase-shards",
                    folders="shard")
-    reached = {n: np.full(cells, _NEVER, dtype=np.uint8) for n in range(1, longest)}
+    reached = {n: np.full(cells, _NEVER, dtype=np.int16) for n in range(1, longest)}
     running, done, scan, last = None, [], 0, 0
     while scan < last + shards:
         scan += 1
         sent = spark.sparkContext.broadcast(reached)
         found = _scan_counts(dealt.where(F.col("shard") == (scan - 1) % shards), scan, shards, longest, sent)
         if running is not None:
-            found = running.unionByName(found).groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))
-        running = staged(found, "phrase-counts")
+            found = running.unionByName(found)
+        full_cycle = F.col("start") <= scan - shards + 1
+        counts = staged(found.groupBy("phrase", "lang", "word", "start").agg(F.sum("n").alias("n"))
+                        .where(~full_cycle | (F.col("n") >= min_count) | F.col("word").isNotNull()),
+                        "phrase-counts")
         sent.unpersist()
-        for length, held in _newly_reached(running, min_count, longest, cells).items():
+        for length, held in _newly_reached(counts, min_count, longest, cells).items():
             new = held & (reached[length] == _NEVER)
             if new.any():
-                reached[length] = np.where(new, np.uint8(scan), reached[length])
+                reached[length] = np.where(new, np.int16(scan), reached[length])
                 last = scan
-        if scan % shards == 0:  # by now the last phrases of this length have had their full cycle
-            length = F.col("length")
-            done.append(running.where(length == scan // shards))
-            running = running.where(length > scan // shards)
-    return reduce(DataFrame.unionByName, done, running)
+        done.append(counts.where(full_cycle))
+        running = counts.where(~full_cycle)
+    counts = reduce(DataFrame.unionByName, done)
+    corpus = counts.where(F.col("word").isNotNull()).groupBy("lang").agg(F.sum("n").alias("n"))
+    return _named(counts.where(F.col("n") >= min_count)), corpus
 
 
 def _lowest_cut(frequent: DataFrame) -> DataFrame:
@@ -218,9 +258,8 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     phrase is left out if a longer one accounts for ``covered_percent`` of it.  Ties in
     the score go to the more frequent phrase, then to the first in byte order.
     """
-    counts = phrase_counts(docs, text_col, lang_col, longest, min_count, shards, cells)
-    corpus = counts.where("length = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = staged(counts.where(F.col("n") >= min_count), "frequent-phrases")
+    counts, corpus = phrase_counts(docs, text_col, lang_col, longest, min_count, shards, cells)
+    frequent = staged(counts, "frequent-phrases")
     kept = _lowest_cut(frequent).join(_covered(frequent, covered_percent), ["lang", "phrase"], "left_anti")
     best = W.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
