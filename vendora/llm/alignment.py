@@ -44,16 +44,19 @@ _BLANK = "▁"  # how a piece vocabulary writes a space
 class TokenBytes:
     """Ids of a text, and the bytes that each id stands for."""
 
-    def __init__(self, encode, table: list[bytes]):
-        self.encode, self._table = encode, table
+    def __init__(self, encode, table: list[bytes], lossless: bool = False):
+        self.encode, self._table, self._lossless = encode, table, lossless
         self._sizes = np.array([len(t) for t in table], dtype=np.int64)
 
     def ends(self, ids: np.ndarray) -> np.ndarray:
         """Byte offset behind each token."""
         return np.cumsum(self._sizes[ids])
 
-    def joined(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self._table.__getitem__, ids.tolist()))
+    def gives_back(self, ids: np.ndarray, text: bytes) -> bool:
+        """Whether the tokens' bytes are the text; for a lossless tokenizer the length tells."""
+        if self._lossless:
+            return int(self._sizes[ids].sum()) == len(text)
+        return b"".join(map(self._table.__getitem__, ids.tolist())) == text
 
     def __len__(self) -> int:
         return len(self._table)
@@ -68,7 +71,7 @@ def byte_level_tokens(path: str) -> TokenBytes:
     for token, number in vocabulary.items():
         table[number] = (bytes(letters[c] for c in token) if all(c in letters for c in token)
                          else token.encode())
-    return TokenBytes(lambda text: encode(" " + text), table)
+    return TokenBytes(lambda text: encode(" " + text), table, lossless=True)
 
 
 def piece_tokens(path: str) -> TokenBytes:
@@ -111,15 +114,19 @@ def link_text(text: str | None, first: TokenBytes, second: TokenBytes, writer: G
         return (0, 0, 0, ""), none, none
     a, b = first.encode(text).astype(np.int64), second.encode(text)
     plain = (" " + text).encode("utf-8", "surrogatepass")
-    if first.joined(a) != plain or second.joined(b) != plain:
+    if not first.gives_back(a, plain) or not second.gives_back(b, plain):
         return (0, 0, 0, ""), none, none
     ends_a, ends_b = first.ends(a), second.ends(b)
+    in_a, in_b = np.zeros((2, len(plain) + 1), dtype=bool)
+    in_a[first.ends(a)] = in_b[second.ends(b)] = True
     # Between two neighbouring token ends lies exactly one overlap.
-    ends = np.union1d(ends_a, ends_b)
-    at_a, at_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
-    both = ends[(ends_a[at_a] == ends) & (ends_b[at_b] == ends)]
-    digest = writer.digest(a, b, np.searchsorted(both, ends_a), np.searchsorted(both, ends_b))
-    return (len(a), len(b), len(both), digest), a[at_a], b[at_b]
+    ends = np.flatnonzero(in_a | in_b)
+    in_a, in_b = in_a[ends], in_b[ends]
+    both = in_a & in_b
+    group = np.cumsum(both) - both  # common ends before each end
+    digest = writer.digest(a, b, group[in_a], group[in_b])
+    return ((len(a), len(b), int(both.sum()), digest),
+            a[np.cumsum(in_a) - in_a], b[np.cumsum(in_b) - in_b])
 
 
 def _runs(values: np.ndarray) -> np.ndarray:
