@@ -32,9 +32,11 @@ SHARDS = 2
 MIN_COUNT = 10
 LONGEST = 3
 #: Cells of the table for each phrase length; the tables travel to every task.
-CELLS = 1 << 22
+CELLS = 1 << 24
 #: Words that a task holds before it passes on their counts.
 _HELD_WORDS = 1 << 20
+#: Different words that a task remembers between two such hand-overs.
+_KNOWN_WORDS = 1 << 21
 _NEVER = 255
 _KEY_BYTES = 8  # of each word in a phrase's key
 _STOPS = re.compile(rb"[.,;:!?\x0A-\x0D]+")
@@ -56,6 +58,21 @@ def _extended(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
+class _Numbers(dict):
+    """Numbers the words of one language as they appear."""
+
+    def __init__(self, lang: str, known: list[tuple[str, bytes]], keys: list[int]):
+        super().__init__({_BREAK: -1})
+        self._lang, self._known, self._keys = lang, known, keys
+        self._seed = xxhash.xxh64_intdigest(lang)
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self._known)
+        self._known.append((self._lang, word))
+        self._keys.append(xxhash.xxh64_intdigest(word, self._seed))
+        return number
+
+
 class WordBuffer:
     """Words of several texts, and the phrases in them that one scan has to count.
 
@@ -65,50 +82,52 @@ class WordBuffer:
 
     def __init__(self, scan: int, shards: int, longest: int, reached: dict[int, np.ndarray]):
         self._scan, self._shards, self._longest, self._reached = scan, shards, longest, reached
-        self.clear()
-
-    def clear(self) -> None:
-        self._numbers: dict[str, dict[bytes, int]] = {}
-        self._words: list[tuple[str, bytes]] = []
+        self._forget()
         self._texts: list[np.ndarray] = []
         self.held = 0
 
+    def _forget(self) -> None:
+        self._numbers: dict[str, _Numbers] = {}
+        self._known: list[tuple[str, bytes]] = []
+        self._keys: list[int] = []
+
     def add(self, lang: str, words: list[bytes]) -> None:
-        numbers = self._numbers.setdefault(lang, {_BREAK: -1})
-        for word in set(words).difference(numbers):
-            numbers[word] = len(self._words)
-            self._words.append((lang, word))
-        self._texts.append(np.array([*map(numbers.__getitem__, words), -1], dtype=np.int64))
+        if lang not in self._numbers:
+            self._numbers[lang] = _Numbers(lang, self._known, self._keys)
+        self._texts.append(np.array([*map(self._numbers[lang].__getitem__, words), -1], dtype=np.int64))
         self.held += len(words)
 
     def _ready(self, length: int, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Scan at which phrases reached the threshold: not before their own count starts."""
         table = self._reached[length]
-        return np.maximum(table[hashes & np.uint64(len(table) - 1)], starts)
+        return np.maximum(table[hashes & np.uint64(len(table) - 1)].astype(np.int16), starts)
 
     def counts(self) -> Iterator[pa.RecordBatch]:
-        """Rows to add up by phrase: the words, then longer and longer phrases."""
-        if not self._words:
-            return
-        text = np.concatenate(self._texts)
-        keys = np.array([xxhash.xxh64_intdigest(word, seed=xxhash.xxh32_intdigest(lang))
-                         for lang, word in self._words] + [0], dtype=np.uint64)
+        """Hand over what is held: rows to add up by phrase, from words to the longest phrases."""
+        text = np.concatenate([*self._texts, np.full(1, -1)])
+        keys = np.array([*self._keys, 0], dtype=np.uint64)
         if self._scan <= self._shards:
-            langs, words = zip(*self._words)
-            yield self._batch(keys[:-1, None], 1, np.bincount(text[text >= 0]), pa.array(langs, pa.string()),
-                              pa.array([w.decode("utf-8", "replace") for w in words], pa.string()))
+            times = np.bincount(text[text >= 0], minlength=len(self._known))
+            seen = np.flatnonzero(times)
+            yield self._batch(keys[seen, None], 1, times[seen],
+                              pa.array([self._known[i][0] for i in seen], pa.string()),
+                              pa.array([self._known[i][1].decode("utf-8", "replace") for i in seen], pa.string()))
         ready = self._ready(1, keys, np.ones(len(keys), dtype=np.int16))
         ready[-1] = _NEVER  # the end of a piece
         word, ready = keys[text], ready[text]
         phrase = word
         for length in range(2, self._longest + 1):
             starts = np.maximum(ready[:-1], ready[1:]) + 1
+            phrase = _extended(phrase[:-1], word[length - 1:])
             due = np.flatnonzero((starts <= self._scan) & (starts > self._scan - self._shards))
-            yield self._batch(np.stack([word[due + i] for i in range(length)], axis=1), starts[due],
-                              np.ones(len(due), dtype=np.int64))
+            _, first, times = np.unique(phrase[due], return_index=True, return_counts=True)
+            due = due[first]
+            yield self._batch(np.stack([word[due + i] for i in range(length)], axis=1), starts[due], times)
             if length < self._longest:
-                phrase = _extended(phrase[:-1], word[length - 1:])
                 ready = self._ready(length, phrase, starts)
+        self._texts, self.held = [], 0
+        if len(self._known) > _KNOWN_WORDS:
+            self._forget()
 
     @staticmethod
     def _batch(keys: np.ndarray, starts, times: np.ndarray, lang=None, word=None) -> pa.RecordBatch:
@@ -131,7 +150,6 @@ def _scan_counts(shard: DataFrame, scan: int, shards: int, longest: int, reached
                 buffer.add(lang.as_py(), words_of(text.as_py()))
                 if buffer.held >= _HELD_WORDS:
                     yield from buffer.counts()
-                    buffer.clear()
         yield from buffer.counts()
 
     return shard.select("lang", "text").mapInArrow(
@@ -192,7 +210,7 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     dealt = staged(docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"),
                                (F.monotonically_increasing_id() % shards).alias("shard")), "phrase-shards",
                    folders="shard")
-    reached = {n: np.full(cells, _NEVER, dtype=np.int16) for n in range(1, longest)}
+    reached = {n: np.full(cells, _NEVER, dtype=np.uint8) for n in range(1, longest)}
     running, done, scan, last = None, [], 0, 0
     while scan < last + shards:
         scan += 1
@@ -208,7 +226,7 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         for length, held in _newly_reached(counts, min_count, longest, cells).items():
             new = held & (reached[length] == _NEVER)
             if new.any():
-                reached[length] = np.where(new, np.int16(scan), reached[length])
+                reached[length] = np.where(new, np.uint8(scan), reached[length])
                 last = scan
         done.append(counts.where(full_cycle))
         running = counts.where(~full_cycle)
