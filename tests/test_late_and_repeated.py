@@ -43,6 +43,19 @@ def test_an_order_delivered_after_its_month_is_loaded_by_the_next_run(spark, tmp
         assert {(r.order_id, r.loaded_on) for r in rows} == {(1, dt.date(2023, 2, 1)), (2, dt.date(2023, 3, 1))}
 
 
+def test_a_line_that_arrives_after_its_order_was_loaded_is_added_once(spark, tmp_path):
+    lines = [(1, 1, 5, 1, D("2.00")), (2, 1, 5, 1, D("2.00"))]
+    base = {"categories": CATEGORIES, "customers": [CUSTOMER], "products": [PRODUCT],
+            "store_orders": [order(1, "2023-01-05")]}
+    first = write_store(spark, base | {"order_items": lines[:1]})
+    later = write_store(spark, base | {"order_items": lines})
+    for catch_up in (True, False):
+        out = str(tmp_path / str(catch_up))
+        for store, last, count in ((first, "2023-02-01", 1), (later, "2023-03-01", 2), (later, "2023-04-01", 2)):
+            rows = warehouse.load_warehouse_monthly(spark, store, "2023-02-01", last, out, catch_up).collect()
+            assert sorted(r.loaded_on for r in rows) == [dt.date(2023, 2, 1), dt.date(2023, 3, 1)][:count]
+
+
 def test_daily_revenue_counts_files_in_any_order(spark, tmp_path):
     folder = write_store(spark, {})
     dates = ["2025-12-01", "2025-06-01", "2023-01-01", "2024-03-03", "2023-01-01"]

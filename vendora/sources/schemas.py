@@ -47,7 +47,7 @@ STORE_SCHEMAS: dict[str, str] = {
 # Warehouse tables written by the loading jobs.
 WAREHOUSE_SCHEMAS: dict[str, str] = {
     "stg_sales": (
-        "order_id bigint, customer_id bigint, customer_name string, city string, "
+        "item_id bigint, order_id bigint, customer_id bigint, customer_name string, city string, "
         "state string, product_id bigint, product_name string, category string, "
         "list_price decimal(10,2), order_date date, quantity int, "
         "amount decimal(10,2), loaded_at timestamp_ntz"
@@ -70,7 +70,7 @@ WAREHOUSE_SCHEMAS: dict[str, str] = {
     ),
     "fact_sales": (
         "sale_sk bigint, customer_sk bigint, product_sk bigint, date_sk int, "
-        "order_id bigint, quantity int, amount decimal(10,2), loaded_on date, sale_month int"
+        "item_id bigint, order_id bigint, quantity int, amount decimal(10,2), loaded_on date, sale_month int"
     ),
 }
 
