@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date
 from ..operators.checks import first_reason, reasons_column
 from ..operators.latest import distinct_by
+from ..sources.commits import CommittedTables
 from ..sources.journal import report
 from ..sources.store import Store, conform
-from ..sources.tables import BATCH, append_table, read_table, write_batch, write_table
+from ..sources.tables import read_table, write_table
 from ..sources.workspace import materialize, new_run_folder
 
 OUTCOME_COLUMNS = ("request_id bigint, order_id bigint, accepted boolean, reason string, "
@@ -32,6 +33,10 @@ LINE_COLUMNS = ("item_id bigint, order_id bigint, product_id bigint, quantity in
                 "unit_price decimal(10,2)")
 
 
+DECIDED_COLUMNS = (f"{OUTCOME_COLUMNS}, customer_id bigint, product_id bigint, quantity int, "
+                   "price decimal(10,2), requested_at timestamp_ntz")
+
+
 class BatchRejected(ValueError):
     """A batch validated in reject mode had at least one failing row."""
 
@@ -78,7 +83,7 @@ def sale_outcomes(requests: DataFrame, orders: DataFrame, items: DataFrame,
     ])
     accepted = F.col("_ok") & (F.col("_place") == F.col("_first_ok"))
     return r.select(
-        "request_id", "order_id", "customer_id", "product_id", "quantity", "price",
+        "request_id", "order_id", "customer_id", "product_id", "quantity", "price", "requested_at",
         accepted.alias("accepted"),
         F.when(~accepted, reason).alias("reason"),
         F.when(accepted, (F.col("quantity") * F.col("price")).cast("decimal(10,2)")).alias("total"),
@@ -86,52 +91,49 @@ def sale_outcomes(requests: DataFrame, orders: DataFrame, items: DataFrame,
     )
 
 
-def registered(spark: SparkSession, folder: str, table: str, ddl: str,
-               exclude_batch: int | None = None) -> DataFrame:
-    """Rows a registration folder added to ``table``, from committed batches only."""
-    rows = read_table(spark, f"{folder}/{table}", f"{ddl}, {BATCH} bigint")
-    committed = read_table(spark, f"{folder}/committed_batches", f"{BATCH} bigint")
-    if exclude_batch is not None:
-        committed = committed.where(F.col(BATCH) != exclude_batch)
-    return rows.join(committed.distinct(), BATCH, "left_semi")
+def registration_tables(spark: SparkSession, folder: str) -> CommittedTables:
+    """Orders, lines and decided requests that registrations keep in a folder."""
+    return CommittedTables(spark, folder, {"store_orders": ORDER_COLUMNS, "order_items": LINE_COLUMNS,
+                                           "decided_requests": DECIDED_COLUMNS})
+
+
+def registration_rows(decided: DataFrame, day: dt.date) -> dict[str, DataFrame]:
+    """What a batch of decided requests adds: an order and its line for each accepted one.
+
+    ``decided_requests`` keeps every request, rejected ones with their reason.
+    """
+    accepted = decided.where("accepted")
+    orders = accepted.select(
+        "order_id", "customer_id", F.lit(day).alias("order_date"), F.lit("approved").alias("status"),
+        "total", F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz").alias("created_at"))
+    lines = accepted.select("item_id", "order_id", "product_id", "quantity", F.col("price").alias("unit_price"))
+    return {"store_orders": conform(orders, ORDER_COLUMNS), "order_items": conform(lines, LINE_COLUMNS),
+            "decided_requests": conform(decided, DECIDED_COLUMNS)}
 
 
 def register_sales(spark: SparkSession, store_dir: str, as_of="2026-01-01",
-                   out_dir: str | None = None, batch_id: int | None = None) -> DataFrame:
-    """Register a batch of one-line sales: add orders and their lines, keep rejections.
-
-    The batch's new orders, new lines and rejected requests are written into
-    the batch's own partition (``batch_id``, by default the as_of date as
-    yyyyMMdd) of three tables in ``out_dir``, and the batch is marked
-    committed last.  Readers take committed batches only, so an order is
-    never seen without its line; a rerun of the same batch ignores its own
-    earlier attempt when it checks which orders exist and replaces it, so a
-    stop at any point leaves nothing half-registered.
+                   out_dir: str | None = None) -> DataFrame:
+    """Register a feed of one-line sales: add orders and their lines, keep rejections.
+
+    Every call is a batch of its own and only adds to ``out_dir``: a request that an
+    earlier call decided keeps its outcome, and an order registered before counts as
+    existing.  A batch's orders, lines and decisions become visible together, so an
+    order is never seen without its line, wherever a run stops; running it again
+    registers what is missing.  Returns the outcome of each request in the feed.
     """
-    s = Store(spark, store_dir)
+    s, day = Store(spark, store_dir), as_date(as_of)
     out = out_dir or new_run_folder(spark, "register_sales")
-    day = as_date(as_of)
-    batch = batch_id if batch_id is not None else day.year * 10000 + day.month * 100 + day.day
-    orders = s.orders.select("order_id").unionByName(
-        registered(spark, out, "store_orders", ORDER_COLUMNS, batch).select("order_id"))
-    items = s.items.select("item_id").unionByName(
-        registered(spark, out, "order_items", LINE_COLUMNS, batch).select("item_id"))
-    decided = materialize(sale_outcomes(s.sale_requests, orders, items, s.customers, s.products))
-    accepted = decided.where("accepted")
-    new_orders = accepted.select(
-        "order_id", "customer_id", F.lit(day).alias("order_date"),
-        F.lit("approved").alias("status"), "total",
-        F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz").alias("created_at"),
-    )
-    new_lines = accepted.select("item_id", "order_id", "product_id", "quantity",
-                                F.col("price").alias("unit_price"))
-    write_batch(conform(new_orders, ORDER_COLUMNS), f"{out}/store_orders", batch)
-    write_batch(conform(new_lines, LINE_COLUMNS), f"{out}/order_items", batch)
-    write_batch(decided.where(~F.col("accepted")), f"{out}/rejected_requests", batch)
-    append_table(spark.createDataFrame([(batch,)], f"{BATCH} bigint"),
-                 f"{out}/committed_batches")
-    report(spark, f"{out}/store_orders", "register_sales", folder=out, batch_id=batch)
-    return conform(decided, OUTCOME_COLUMNS)
+    tables = registration_tables(spark, out)
+    orders = s.orders.select("order_id").unionByName(tables.read("store_orders").select("order_id"))
+    items = s.items.select("item_id").unionByName(tables.read("order_items").select("item_id"))
+    known = tables.read("decided_requests").select("request_id")
+    fresh = s.sale_requests.join(known, "request_id", "left_anti")
+    decided = materialize(sale_outcomes(fresh, orders, items, s.customers, s.products))
+    if not decided.isEmpty():
+        batch = tables.commit(registration_rows(decided, day))
+        report(spark, f"{out}/store_orders", "register_sales", folder=out, batch_id=batch)
+    asked = s.sale_requests.select("request_id")
+    return conform(tables.read("decided_requests").join(asked, "request_id", "left_semi"), OUTCOME_COLUMNS)
 
 
 REGISTER_SALES_SQL = """

@@ -2,70 +2,49 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date
-from ..plans.sales import LINE_COLUMNS, ORDER_COLUMNS, OUTCOME_COLUMNS, sale_outcomes
+from ..plans.sales import (OUTCOME_COLUMNS, registration_rows, registration_tables, sale_outcomes)
 from ..sources.journal import report
 from ..sources.store import Store, conform
-from ..sources.tables import BATCH, append_table, read_table, write_batch
 from ..sources.workspace import materialize, new_run_folder
 from .common import run_until_caught_up, stream_table
 
 
+def registered_now(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The registered orders, lines or decisions as the latest batches leave them."""
+    return registration_tables(spark, folder).newest(table, "order_id")
+
+
 def stream_sale_registration(spark: SparkSession, store_dir: str, as_of="2026-01-01",
                              out_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Register sale requests as they arrive; retries and replays count once.
-
-    Each micro-batch drops request ids decided by earlier batches, then is
-    decided against the store's orders and lines plus those registered by
-    earlier batches.  Its outcomes, new orders and new lines are written to
-    the same batch partition of three tables, and the batch is marked committed
-    last.  Readers take committed batches only, so an order never appears
-    without its line; a replayed batch replaces its earlier attempt.
+    """Register sale requests as they arrive, in whatever order.
+
+    Requests compete only for an order id, and the earliest valid one gets it.  A
+    micro-batch therefore decides its requests together with all earlier ones for the
+    same order ids, and its rows replace theirs: when an earlier request turns up late,
+    the order changes hands (``registered_now`` reads the state after the latest
+    batches).  Retries count once.  A batch's orders, lines and decisions become visible
+    together, and a batch committed before a stop is passed over when Spark repeats it.
     """
-    store = Store(spark, store_dir)
+    store, day = Store(spark, store_dir), as_date(as_of)
     root = out_dir or new_run_folder(spark, "stream_sales")
-    paths = {k: f"{root}/{k}" for k in ("outcomes", "store_orders", "order_items")}
-    ddl = {"outcomes": f"{OUTCOME_COLUMNS}, customer_id bigint, product_id bigint, "
-                       f"quantity int, price decimal(10,2), {BATCH} bigint",
-           "store_orders": f"{ORDER_COLUMNS}, {BATCH} bigint",
-           "order_items": f"{LINE_COLUMNS}, {BATCH} bigint"}
-    day = as_date(as_of)
-
-    marks = f"{root}/committed_batches"
-
-    def registered(name: str) -> DataFrame:
-        committed = read_table(spark, marks, f"{BATCH} bigint").distinct()
-        return read_table(spark, paths[name], ddl[name]).join(committed, BATCH, "left_semi")
+    tables = registration_tables(spark, root)
 
     def register_batch(requests: DataFrame, batch_id: int) -> None:
-        def earlier(name: str) -> DataFrame:
-            return registered(name).where(F.col(BATCH) != batch_id)
-
-        fresh = requests.join(earlier("outcomes").select("request_id"), "request_id", "left_anti")
-        orders = store.orders.select("order_id").unionByName(
-            earlier("store_orders").select("order_id"))
-        items = store.items.select("item_id").unionByName(earlier("order_items").select("item_id"))
-        decided = materialize(
-            sale_outcomes(fresh, orders, items, store.customers, store.products))
-        accepted = decided.where("accepted")
-        new_orders = accepted.select(
-            "order_id", "customer_id", F.lit(day).alias("order_date"),
-            F.lit("approved").alias("status"), "total",
-            F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz").alias("created_at"))
-        new_lines = accepted.select("item_id", "order_id", "product_id", "quantity",
-                                    F.col("price").alias("unit_price"))
-        write_batch(conform(new_orders, ORDER_COLUMNS), paths["store_orders"], batch_id)
-        write_batch(conform(new_lines, LINE_COLUMNS), paths["order_items"], batch_id)
-        write_batch(decided, paths["outcomes"], batch_id)
-        append_table(spark.createDataFrame([(batch_id,)], f"{BATCH} bigint"), marks)
+        if batch_id in tables.batches():
+            return
+        ids = requests.agg(F.min("order_id"), F.max("order_id")).first()
+        rivals = tables.newest("decided_requests", "order_id").where(
+            F.col("order_id").between(*ids)).join(requests.select("order_id"), "order_id", "left_semi")
+        competing = materialize(requests.unionByName(rivals.select(*requests.columns)))
+        decided = materialize(sale_outcomes(competing, store.orders, store.items, store.customers, store.products))
+        tables.commit(registration_rows(decided, day), batch_id)
 
     run_until_caught_up(stream_table(spark, store_dir, "sale_requests", max_files_per_trigger),
                         register_batch, f"{root}/_checkpoint", "sale_registration")
-    report(spark, marks, "stream_sale_registration", folder=root)
-    return conform(registered("outcomes"), OUTCOME_COLUMNS)
+    report(spark, f"{root}/store_orders", "stream_sale_registration", folder=root)
+    return conform(registered_now(spark, root, "decided_requests"), OUTCOME_COLUMNS)
