@@ -43,10 +43,10 @@ def test_a_stop_between_writes_shows_no_order_without_its_line(spark, tmp_path,
     more = write_store(spark, BASE | {"sale_requests": [request(1, 901), request(2, 902)]})
     write, written = commits.write_table, itertools.count()
 
-    def stopping(rows, path):
+    def stopping(rows, path, **layout):
         if next(written) == stop_after:
             raise KeyboardInterrupt
-        return write(rows, path)
+        return write(rows, path, **layout)
 
     monkeypatch.setattr(commits, "write_table", stopping)
     if stop_after == 3:  # all tables are written, their commit is not
