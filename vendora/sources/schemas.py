@@ -120,6 +120,7 @@ _SIMPLE_TYPES = {
     "timestamp_ntz": T.TimestampNTZType(),
     "boolean": T.BooleanType(),
     "double": T.DoubleType(),
+    "binary": T.BinaryType(),
 }
 
 
