@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
+import random
+import re
+import time
 
 import pytest
 
@@ -31,6 +35,46 @@ def test_spans(text, spans):
     assert secrets.listed(secrets.find_secrets(text)) == spans
 
 
+def test_words_of_the_corpus_are_no_secrets(spark):
+    texts = ["the login: registration form", "registration is unavailable", "credentials: unavailable now",
+             "pwd: x9$Kq2!vLm7# registration"] * 2
+    words = secrets.corpus_words(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert [secrets.listed(secrets.find_secrets(t, words)) for t in texts[:4]] == ["", "", "", "guess:5:17"]
+
+
+@pytest.mark.parametrize("part", ["pwd=", "pwd=x", "token=abcdefgh;", "login:dragon", "pass is ", "pwd='"])
+def test_a_long_text_full_of_hints_takes_no_longer(part):
+    started = time.process_time()
+    secrets.find_secrets(part * (100_000 // len(part)))
+    assert time.process_time() - started < 5
+
+
+def plain_cost(value, words):
+    """Cheapest of all ways to cut ``value`` into single characters and listed words."""
+    sizes = ((str.isdigit, 10), (str.islower, 26), (str.isupper, 26), (lambda c: not c.isalnum(), 33))
+    letter = math.log10(sum(n for kind, n in sizes if any(map(kind, value))))
+
+    def rest(at, after_letter):
+        if at == len(value):
+            return 0.0
+        ways = [letter + rest(at + 1, True)]
+        for end in range(at + 1, len(value) + 1):
+            if value[at:end] in words:
+                ways.append((math.log10(2) if at else 0) + words[value[at:end]] + rest(end, False))
+        return min(ways)
+
+    return rest(0, False)
+
+
+def test_cost_is_that_of_the_cheapest_cut():
+    """Letters without dates, walks or repeats, so that only words and single characters count."""
+    rng, words = random.Random(2), {"mox": 0.5, "oxk": 0.2, "moxkiz": 1.4, "ziv": 0.9}
+    for _ in range(200):
+        value = "".join(rng.choice(["mox", "oxk", "ziv", "kiz", "m", "v"]) for _ in range(3))
+        if not re.search(r"(.{1,4})\1", value):
+            assert secrets.guess_cost(value, words) == pytest.approx(plain_cost(value, words))
+
+
 def test_known_parts_make_guessing_cheap():
     hard = secrets.guess_cost("x9$Kq2!vLm7#")
     for easy in ("password2024", "qwertyuiop12", "abababababab", "dragon19991231", "P4ssw0rdking"):
