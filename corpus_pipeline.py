@@ -35,7 +35,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secret values in the text; every document stays."""
-    clean = docs.withColumn("text", secrets.without_secrets(F.col("text")))
+    clean = docs.withColumn("text", secrets.without_secrets(F.col("text"), secrets.corpus_words(docs)))
     return clean.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
