@@ -223,6 +223,9 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                         .where(~full_cycle | (F.col("n") >= min_count) | F.col("word").isNotNull()),
                         "phrase-counts")
         sent.unpersist()
+        # Spark deletes a scan's shuffle files once its plan is collected as garbage, which may
+        # otherwise be long after the next scans have written theirs.
+        spark.sparkContext._jvm.System.gc()
         for length, held in _newly_reached(counts, min_count, longest, cells).items():
             new = held & (reached[length] == _NEVER)
             if new.any():
