@@ -15,6 +15,7 @@ a longer phrase starts earlier or needlessly; its count is exact all the same.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -144,7 +145,8 @@ def _scan_counts(shard: DataFrame, scan: int, shards: int, longest: int, reached
     """Rows that one scan adds; ``reached`` is a broadcast variable."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buffer = WordBuffer(scan, shards, longest, reached.value)
+        tables = {n: np.frombuffer(zlib.decompress(table), dtype=np.uint8) for n, table in reached.value.items()}
+        buffer = WordBuffer(scan, shards, longest, tables)
         for batch in batches:
             for lang, text in zip(batch.column("lang"), batch.column("text")):
                 buffer.add(lang.as_py(), words_of(text.as_py()))
@@ -214,7 +216,8 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     running, done, scan, last = None, [], 0, 0
     while scan < last + shards:
         scan += 1
-        sent = spark.sparkContext.broadcast(reached)
+        # Executors keep what is broadcast to Python on disk, so the mostly empty tables go compressed.
+        sent = spark.sparkContext.broadcast({n: zlib.compress(table.tobytes(), 1) for n, table in reached.items()})
         found = _scan_counts(dealt.where(F.col("shard") == (scan - 1) % shards), scan, shards, longest, sent)
         if running is not None:
             found = running.unionByName(found)
@@ -223,9 +226,6 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                         .where(~full_cycle | (F.col("n") >= min_count) | F.col("word").isNotNull()),
                         "phrase-counts")
         sent.unpersist()
-        # Spark deletes a scan's shuffle files once its plan is collected as garbage, which may
-        # otherwise be long after the next scans have written theirs.
-        spark.sparkContext._jvm.System.gc()
         for length, held in _newly_reached(counts, min_count, longest, cells).items():
             new = held & (reached[length] == _NEVER)
             if new.any():
