@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import corpus_table, hashed_sample
+from .corpus import corpus_table, hashed_sample, staged
 
 #: Number of labelled documents, about, that the regression is fitted on.
 SAMPLE = 6000
@@ -80,19 +80,21 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - (x @ self.weights)[:, None], -50, 50)))
 
 
-def telling_stems(texts: Sequence[list[str]], toxic: np.ndarray) -> list[str]:
-    """Stems far commoner in toxic texts than in others, one of each family."""
-    inside = Counter(s for words, t in zip(texts, toxic) if t for s in stems_of(words))
-    inside = Counter({s: n for s, n in inside.items() if n >= _LEAST_TEXTS})
-    outside = Counter(s for words, t in zip(texts, toxic) if not t
-                      for s in stems_of(words) if s in inside)
-    n, bad = len(texts), int(toxic.sum())
-    good, scores = n - bad, {}
-    for stem, a in inside.items():
-        b = outside[stem]
-        if a * good > b * bad:
-            chi = n * (a * (good - b) - b * (bad - a)) ** 2 / max(1, (a + b) * (n - a - b) * bad * good)
-            scores[stem[0]] = max(chi, scores.get(stem[0], 0.0))
+def _chi_square(a, b, bad: int, good: int):
+    """How clearly ``a`` of ``bad`` and ``b`` of ``good`` texts differ; for numbers and columns alike."""
+    n = float(bad + good)
+    return n * (a * (good - b) - b * (bad - a)) ** 2 / ((a + b) * (n - a - b) * bad * good + 1e-9)
+
+
+def telling_stems(counts: Iterable[tuple[str, int, int]], bad: int, good: int) -> list[str]:
+    """Stems far commoner in toxic texts than in others, one of each family.
+
+    ``counts`` has rows ``(stem, a, b)``: in ``a`` of ``bad`` toxic texts and in ``b`` of ``good`` others.
+    """
+    scores: dict[str, float] = {}
+    for stem, a, b in counts:
+        if a >= _LEAST_TEXTS and a * good > b * bad:
+            scores[stem] = max(_chi_square(a, b, bad, good), scores.get(stem, 0.0))
     chosen: list[str] = []
     for stem in sorted(scores, key=lambda s: (-scores[s], s)):
         if scores[stem] < _CHI_SQUARE:
@@ -102,24 +104,37 @@ def telling_stems(texts: Sequence[list[str]], toxic: np.ndarray) -> list[str]:
     return sorted(chosen)
 
 
-def _different(texts: Sequence[list[str]]) -> list[int]:
-    """One position of each group of near copies, told by their least word hashes."""
-    first: dict[tuple, int] = {}
-    for i, words in enumerate(texts):
-        first.setdefault(tuple(sorted(zlib.crc32(w.encode("utf-8", "replace")) for w in set(words))[:3]), i)
-    return sorted(first.values())
+def _least_hashes(words: list[str]) -> tuple[int, ...]:
+    """The three least hashes of the words, which near copies of a text share."""
+    return tuple(sorted(zlib.crc32(w.encode("utf-8", "replace")) for w in set(words))[:3])
 
 
-def train(texts: Sequence[str | None], grades: Sequence[int], steps: int = 3000,
-          rate: float = 0.05, shrink: float = 1e-5) -> SeverityModel:
-    """Fit weights and thresholds by Adam; without both kinds of texts nothing is toxic."""
-    words = [words_of(t) for t in texts]
-    keep = _different(words)
+def _no_model() -> SeverityModel:
+    """What is learned without both kinds of texts: nothing is toxic."""
+    return SeverityModel([], np.zeros(0), np.full(TOP_GRADE, 30.0))
+
+
+def train(texts: Sequence[str | None], grades: Sequence[int]) -> SeverityModel:
+    """Learn from texts in memory, one of each group of near copies."""
+    first: dict[tuple, int] = {}
+    for i, text in enumerate(texts):
+        first.setdefault(_least_hashes(words_of(text)), i)
+    keep = sorted(first.values())
     grade = np.array([grades[i] for i in keep], dtype=int)
-    if not (grade > 0).any() or (grade > 0).all():
-        return SeverityModel([], np.zeros(0), np.full(TOP_GRADE, 30.0))
-    model = SeverityModel(telling_stems([words[i] for i in keep], grade > 0), np.zeros(0), np.zeros(0))
-    x = np.array([model.features(texts[i]) for i in keep])
+    bad = int((grade > 0).sum())
+    if bad in (0, len(keep)):
+        return _no_model()
+    inside, outside = Counter(), Counter()
+    for i, g in zip(keep, grade):
+        (inside if g > 0 else outside).update(stems_of(words_of(texts[i])))
+    stems = telling_stems(((s[0], a, outside[s]) for s, a in inside.items()), bad, len(keep) - bad)
+    model = SeverityModel(stems, np.zeros(0), np.zeros(0))
+    return _weighted(model, np.array([model.features(texts[i]) for i in keep]), grade)
+
+
+def _weighted(model: SeverityModel, x: np.ndarray, grade: np.ndarray, steps: int = 3000,
+              rate: float = 0.05, shrink: float = 1e-5) -> SeverityModel:
+    """Fit weights and thresholds by Adam to rows of features and their grades."""
     above = grade[:, None] > np.arange(TOP_GRADE)
     # The last entries are the first threshold and the steps up to the next ones.
     params = np.concatenate([np.full(x.shape[1], 2.0), [2.0], np.ones(TOP_GRADE - 1)])
@@ -139,16 +154,50 @@ def train(texts: Sequence[str | None], grades: Sequence[int], steps: int = 3000,
     return model
 
 
+def _summary(texts: pd.Series) -> pd.DataFrame:
+    """Least word hashes of each text, and its stems with how often they occur (``stem 1``, ``stem 2``)."""
+    words = [words_of(t) for t in texts]
+    return pd.DataFrame({"hashes": [list(_least_hashes(w)) for w in words],
+                         "stems": [[f"{stem} {times}" for stem, times in stems_of(w)] for w in words]})
+
+
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
-        text_col: str = "text") -> SeverityModel:
-    """Train on about ``SAMPLE`` labelled documents, picked by the hash of their id."""
+        text_col: str = "text", sample: int = SAMPLE) -> SeverityModel:
+    """Train on about ``sample`` labelled documents, picked by the hash of their id.
+
+    Texts stay on the executors: the driver gets counts of telling stems, then one row
+    of features for each text.  Of several texts with one id the first in order counts,
+    of several labels the gravest.  Rows without an id or a label teach nothing.
+    """
+    summary = F.pandas_udf(_summary, "hashes array<long>, stems array<string>")
     grade = F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2).otherwise(1)
     known = (labels.where(F.col("toxic").isNotNull() & F.col(id_col).isNotNull())
              .groupBy(F.col(id_col).alias("id")).agg(F.max(grade).alias("grade")))
-    picked = hashed_sample(known, "id", SAMPLE)
-    sample = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-              .join(F.broadcast(picked), "id").dropDuplicates(["id"]).toPandas().sort_values("id"))
-    return train(sample["text"].tolist(), sample["grade"].tolist())
+    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+             .join(F.broadcast(hashed_sample(known, "id", sample)), "id")
+             .groupBy("id", "grade").agg(F.min("text").alias("text")))
+    read = staged(texts.select("id", "grade", "text", summary("text").alias("found"))
+                  .select("id", "grade", "text", "found.*"), "toxicity-sample")
+    different = read.join(read.groupBy("hashes").agg(F.min("id").alias("id")).select("id"), "id", "left_semi")
+
+    is_toxic = (F.col("grade") > 0).cast("long")
+    bad, total = different.agg(F.coalesce(F.sum(is_toxic), F.lit(0)), F.count("*")).first()
+    if bad in (0, total):
+        return _no_model()
+    good = total - bad
+    counts = (different.select(F.explode("stems").alias("stem"), is_toxic.alias("toxic"))
+              .groupBy("stem").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
+              .where((F.col("a") >= _LEAST_TEXTS)
+                     & (_chi_square(F.col("a").cast("double"), F.col("b").cast("double"), bad, good) >= _CHI_SQUARE)))
+    stems = telling_stems(((r["stem"].split(" ")[0], r["a"], r["b"]) for r in counts.collect()), bad, good)
+    model = SeverityModel(stems, np.zeros(0), np.zeros(0))
+
+    @F.pandas_udf("array<double>")
+    def features(batch: pd.Series) -> pd.Series:
+        return pd.Series([model.features(t) for t in batch])
+
+    rows = different.select("id", "grade", features("text").alias("x")).toPandas().sort_values("id")
+    return _weighted(model, np.array(rows["x"].tolist()).reshape(len(rows), -1), rows["grade"].to_numpy())
 
 
 def severity(text: Column, model: SeverityModel) -> Column:
