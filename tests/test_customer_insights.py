@@ -6,7 +6,7 @@ import random
 import re
 
 from oracle import duckdb_rows
-from store_fixture import day, write_store
+from store_fixture import D, day, ts, write_store
 from vendora.plans import buyers, misspelt, quality, reports
 
 
@@ -68,3 +68,17 @@ def test_approximate_reports_are_within_five_percent(spark, tiny_dir):
     for row in columns:
         sql = f"SELECT COUNT(DISTINCT {row.column_name}) FROM {row.table_name}"
         assert near(row.distinct_estimate, duckdb_rows(tiny_dir, sql)[1][0][0]), row
+
+
+def test_delivered_percent_beyond_its_column_is_null(spark):
+    """Made-up refunds nearly cancel what was delivered, so the percent has no bound."""
+    customers = [(i, f"c{i}", None, None, None, day("2024-01-01")) for i in (1, 2, 3)]
+    totals = [(1, "delivered", "500.00"), (1, "pending", "-499.99"), (2, "delivered", "99.99"), (2, "pending", "-98.99"),
+              (3, "delivered", "5.00"), (3, "pending", "-5.00")]
+    orders = [(i, customer, day("2024-02-01"), status, D(total), ts("2024-02-01 10:00:00"))
+              for i, (customer, status, total) in enumerate(totals)]
+    store = write_store(spark, {"customers": customers, "store_orders": orders})
+    found = {r.customer_id: (r.delivered, r.other, r.pct_delivered)
+             for r in reports.revenue_at_risk(spark, store).collect()}
+    assert found == {1: (D("500.00"), D("-499.99"), None), 2: (D("99.99"), D("-98.99"), D("9999.0")),
+                     3: (D("5.00"), D("-5.00"), None)}

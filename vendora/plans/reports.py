@@ -337,7 +337,11 @@ HAVING SUM(o.total) * overall.n > overall.s * COUNT(*)
 
 
 def revenue_at_risk(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Per customer: delivered against other open revenue, and the delivered percent."""
+    """Per customer: delivered against other open revenue, and the delivered percent.
+
+    Negative totals can bring the sum of both close to 0.  A percent beyond what its
+    column holds (9999.9 either way) is NULL then; both revenues stay exact.
+    """
     s = Store(spark, store_dir)
     zero = F.lit(0).cast("decimal(10,2)")
     per_customer = (
@@ -353,7 +357,7 @@ def revenue_at_risk(spark: SparkSession, store_dir: str) -> DataFrame:
     denominator = F.nullif(F.col("delivered") + F.col("other"), F.lit(0))
     result = per_customer.join(s.customers.select("customer_id", "name"), "customer_id") \
         .withColumn("pct_delivered",
-                    F.round(F.col("delivered") * 100 / denominator, 1).cast("decimal(5,1)"))
+                    F.round(F.col("delivered") * 100 / denominator, 1).try_cast("decimal(5,1)"))
     return conform(
         result,
         "customer_id bigint, name string, delivered decimal(38,2), other decimal(38,2), "
@@ -372,8 +376,8 @@ WITH per AS (
 )
 SELECT customer_id, name, CAST(delivered AS DECIMAL(38,2)) AS delivered,
        CAST(other AS DECIMAL(38,2)) AS other,
-       CAST(ROUND(CAST(delivered AS DECIMAL(38,4)) * 100 / NULLIF(delivered + other, 0), 1)
-            AS DECIMAL(5,1)) AS pct_delivered
+       TRY_CAST(ROUND(CAST(delivered AS DECIMAL(38,4)) * 100 / NULLIF(delivered + other, 0), 1)
+                AS DECIMAL(5,1)) AS pct_delivered
 FROM per
 """
 
