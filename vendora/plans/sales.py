@@ -97,6 +97,11 @@ def registration_tables(spark: SparkSession, folder: str) -> CommittedTables:
                                            "decided_requests": DECIDED_COLUMNS})
 
 
+def registered(spark: SparkSession, folder: str, table: str, columns: str) -> DataFrame:
+    """The ``columns`` of one table's committed rows."""
+    return conform(registration_tables(spark, folder).read(table), columns)
+
+
 def registration_rows(decided: DataFrame, day: dt.date) -> dict[str, DataFrame]:
     """What a batch of decided requests adds: an order and its line for each accepted one.
 
