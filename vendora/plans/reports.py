@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from ..functions.money import line_value, mean_of
+from ..operators.keys import tasks_for
 from ..sources.store import Store, conform
 
 DELIVERED = "delivered"
 CANCELLED = "cancelled"
+#: Tasks that share the orders of one product.
+PRODUCT_SHARES = 8
 
 
 def _date(value) -> dt.date:
@@ -154,12 +157,19 @@ GROUP BY c.customer_id, c.name
 # ---------------------------------------------------------------------------
 
 def category_sales(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Per category over non-cancelled orders: distinct orders, units, revenue, mean price."""
+    """Per category over non-cancelled orders: distinct orders, units, revenue, mean price.
+
+    Amounts are summed per product, orders counted per category: no task has to keep the
+    amounts of every order and category.  A product's orders are dealt out to several
+    tasks when they look up its category.
+    """
     s = Store(spark, store_dir)
-    open_orders = s.orders.where(F.col("status") != CANCELLED).select("order_id")
-    per_order_product = (
-        s.items.join(open_orders, "order_id", "left_semi")
-        .groupBy("order_id", "product_id")
+    tasks = tasks_for(s.items)
+    open_orders = s.orders.where(F.col("status") != CANCELLED).select("order_id").repartition(tasks, "order_id")
+    lines = s.items.select("order_id", "product_id", "quantity", "unit_price").repartition(tasks, "order_id") \
+        .join(open_orders, "order_id", "left_semi")
+    per_product = (
+        lines.groupBy("product_id")
         .agg(
             F.sum("quantity").alias("units"),
             F.sum(line_value()).alias("revenue"),
@@ -167,16 +177,22 @@ def category_sales(spark: SparkSession, store_dir: str) -> DataFrame:
             F.count("unit_price").alias("price_n"),
         )
     )
-    with_category = per_order_product.join(
-        s.products.select("product_id", "category_id"), "product_id"
-    ).join(s.categories.select("category_id", F.col("name").alias("category")),
-           "category_id")
-    result = with_category.groupBy("category_id", "category").agg(
-        F.countDistinct("order_id").alias("orders"),
+    categorised = s.products.select("product_id", "category_id").join(
+        s.categories.select("category_id", F.col("name").alias("category")), "category_id")
+    amounts = per_product.join(categorised, "product_id").groupBy("category_id", "category").agg(
         F.sum("units").alias("units"),
         F.sum("revenue").alias("revenue"),
         F.try_divide(F.sum("price_sum").cast("double"), F.sum("price_n")).alias("avg_unit_price"),
     )
+    shares = F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_SHARES - 1))).alias("share")
+    share = F.pmod(F.xxhash64("order_id"), F.lit(PRODUCT_SHARES)).cast("int").alias("share")
+    orders = (
+        lines.select("order_id", "product_id", share).repartition(tasks, "product_id", "share")
+        .join(categorised.select("*", shares).repartition(tasks, "product_id", "share"), ["product_id", "share"])
+        .groupBy("category_id", "category").agg(F.countDistinct("order_id").alias("orders"))
+    )
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"o.{c}")) for c in ("category_id", "category")]
+    result = amounts.alias("a").join(orders.alias("o"), same).select("a.*", "o.orders")
     return conform(
         result,
         "category_id bigint, category string, orders bigint, units bigint, "
