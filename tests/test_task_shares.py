@@ -6,7 +6,7 @@ import pytest
 
 from store_fixture import CATEGORIES, D, day, ts, write_store
 from vendora.operators import keys
-from vendora.plans import reports
+from vendora.plans import misspelt, reports
 
 
 @pytest.fixture(scope="module")
@@ -38,3 +38,10 @@ def test_sales_of_a_category_count_each_order_once(spark, store):
     rows = [tuple(r) for r in reports.category_sales(spark, store).collect()]
     units = 180 + 2 * 50
     assert rows == [(1, "electronics", 180, units, D(180 * 2 + 100), (360 + 50) / 230)]
+
+
+def test_names_do_not_travel_with_their_forms(spark, capsys):
+    names = spark.createDataFrame([("sp", "ana"), ("sp", "anna"), ("rj", "ana"), ("sp", "naa")], "state string, name string")
+    pairs = misspelt.similar_names(names)
+    assert {tuple(r) for r in pairs.collect()} == {("sp", "ana", "anna"), ("sp", "ana", "naa")}
+    assert "hashpartitioning(form" in plan(pairs, capsys)

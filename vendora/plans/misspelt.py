@@ -2,8 +2,9 @@
 
 Two names one error apart have a form in common: the name itself or the name without
 one of its characters.  Names are therefore joined on those forms, so only names that
-nearly agree are ever compared.  Namesakes share one entry; customers come in when
-the pairs of names are known.
+nearly agree are ever compared.  A name has about as many forms as characters, so the
+forms travel as hashes, without the names; these come in for the names that met.
+Namesakes share one entry; customers come in when the pairs of names are known.
 """
 
 from __future__ import annotations
@@ -19,11 +20,11 @@ def plain_text(column: str) -> Column:
     return F.lower(F.trim(F.regexp_replace(column, " +", " ")))
 
 
-def _forms(name: Column) -> Column:
-    """Hashes of the name and of the name without each of its characters."""
+def _forms(state: Column, name: Column) -> Column:
+    """Hashes, within the state, of the name and of the name without each of its characters."""
     shorter = F.transform(F.sequence(F.lit(1), F.char_length(name)), lambda i: F.xxhash64(
-        F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.char_length(name)))))
-    return F.array_distinct(F.concat(F.array(F.xxhash64(name)), shorter))
+        state, F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.char_length(name)))))
+    return F.array_distinct(F.concat(F.array(F.xxhash64(state, name)), shorter))
 
 
 def _swapped(a: Column, b: Column) -> Column:
@@ -37,10 +38,16 @@ def _swapped(a: Column, b: Column) -> Column:
 
 def similar_names(names: DataFrame) -> DataFrame:
     """``(state, name, other)``: different names of one state that are one typing error apart."""
-    keyed = names.select("state", "name", F.explode(_forms(F.col("name"))).alias("form"))
-    other = keyed.withColumnRenamed("name", "other")
-    met = keyed.join(other, ["state", "form"]).where("name < other").select("state", "name", "other").distinct()
-    return met.where((F.levenshtein("name", "other", 1) == 1) | _swapped(F.col("name"), F.col("other")))
+    marked = names.select("state", "name", F.xxhash64("state", "name").alias("mark"))
+    keyed = marked.select("mark", F.explode(_forms(F.col("state"), F.col("name"))).alias("form"))
+    # Both sides are the same rows under the same names, so Spark shuffles them once.
+    met = (keyed.alias("a").join(keyed.alias("b"), F.col("a.form") == F.col("b.form")).where("a.mark < b.mark")
+           .select("a.mark", F.col("b.mark").alias("other_mark")).distinct())
+    other = marked.select(F.col("state").alias("other_state"), F.col("name").alias("other"),
+                          F.col("mark").alias("other_mark"))
+    near = (F.levenshtein("name", "other", 1) == 1) | _swapped(F.col("name"), F.col("other"))
+    return (met.join(marked, "mark").join(other, "other_mark").where(F.col("state") == F.col("other_state")).where(near)
+            .select("state", F.least("name", "other").alias("name"), F.greatest("name", "other").alias("other")))
 
 
 def find_misspelt_customers(spark: SparkSession, store_dir: str) -> DataFrame:
