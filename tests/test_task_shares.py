@@ -6,7 +6,7 @@ import pytest
 
 from store_fixture import CATEGORIES, D, day, ts, write_store
 from vendora.operators import keys
-from vendora.plans import misspelt, reports
+from vendora.plans import misspelt, quality, reports
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +28,7 @@ def plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("query", [reports.category_sales])
+@pytest.mark.parametrize("query", [reports.category_sales, quality.check_foreign_keys])
 def test_more_rows_are_dealt_to_more_tasks(spark, store, monkeypatch, capsys, query):
     monkeypatch.setattr(keys, "ROWS_A_TASK", 10)
     assert ", 26), REPARTITION_BY_NUM" in plan(query(spark, store), capsys)
@@ -45,3 +45,8 @@ def test_names_do_not_travel_with_their_forms(spark, capsys):
     pairs = misspelt.similar_names(names)
     assert {tuple(r) for r in pairs.collect()} == {("sp", "ana", "anna"), ("sp", "ana", "naa")}
     assert "hashpartitioning(form" in plan(pairs, capsys)
+
+
+def test_missing_parents_are_found_for_every_row(spark, store):
+    found = {tuple(r) for r in quality.check_foreign_keys(spark, store).collect()}
+    assert found == {("order_items.order_id", 900, 999), ("order_items.product_id", 901, 77)}

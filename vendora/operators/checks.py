@@ -17,6 +17,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .keys import tasks_for
+
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Key values that are NULL or held by two or more rows: (key_value, row_count)."""
@@ -39,9 +41,16 @@ def shared_values(df: DataFrame, row_key: str, column: str) -> DataFrame:
 
 def orphans(child: DataFrame, child_key: str, reference: str, parent: DataFrame,
             parent_key: str) -> DataFrame:
-    """Child rows whose non-NULL reference has no parent: (child_key, missing_id)."""
-    keys = parent.select(F.col(parent_key).alias(reference)).distinct()
-    return child.where(F.col(reference).isNotNull()).join(keys, reference, "left_anti").select(
+    """Child rows whose non-NULL reference has no parent: (child_key, missing_id).
+
+    Parents are looked up once per reference, however many rows share it; the rows
+    come in for the references that found none.
+    """
+    tasks = tasks_for(child)
+    keys = parent.select(F.col(parent_key).alias(reference)).repartition(tasks, reference)
+    references = child.select(reference).where(F.col(reference).isNotNull()).repartition(tasks, reference).distinct()
+    missing = references.join(keys, reference, "left_anti")
+    return child.join(missing, reference, "left_semi").select(
         F.col(child_key).alias("child_key"), F.col(reference).alias("missing_id")
     )
 
