@@ -6,7 +6,7 @@ import pytest
 
 from store_fixture import CATEGORIES, D, day, ts, write_store
 from vendora.operators import keys
-from vendora.plans import misspelt, quality, reports
+from vendora.plans import joins, misspelt, quality, reports
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +50,8 @@ def test_names_do_not_travel_with_their_forms(spark, capsys):
 def test_missing_parents_are_found_for_every_row(spark, store):
     found = {tuple(r) for r in quality.check_foreign_keys(spark, store).collect()}
     assert found == {("order_items.order_id", 900, 999), ("order_items.product_id", 901, 77)}
+
+
+def test_a_product_on_many_lines_is_looked_up_once(spark, store, capsys):
+    unsold = joins.products_never_sold(spark, store)
+    assert "HashAggregate" in plan(unsold, capsys) and [r.product_id for r in unsold.collect()] == [3]

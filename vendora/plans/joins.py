@@ -113,9 +113,12 @@ WHERE NOT EXISTS (SELECT 1 FROM store_orders o WHERE o.customer_id = c.customer_
 
 
 def products_never_sold(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Products on no order line at all."""
+    """Products on no order line at all.
+
+    Each product sold is looked up once, so a product on many lines brings no task more rows.
+    """
     s = Store(spark, store_dir)
-    result = s.products.join(s.items.select("product_id"), "product_id", "left_anti")
+    result = s.products.join(s.items.select("product_id").distinct(), "product_id", "left_anti")
     return conform(result, "product_id bigint, name string, category_id bigint, stock int")
 
 
