@@ -6,7 +6,7 @@ import pytest
 
 from store_fixture import CATEGORIES, D, day, ts, write_store
 from vendora.operators import keys
-from vendora.plans import joins, misspelt, quality, reports
+from vendora.plans import demand, joins, misspelt, quality, reports
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +28,7 @@ def plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("query", [reports.category_sales, quality.check_foreign_keys])
+@pytest.mark.parametrize("query", [reports.category_sales, quality.check_foreign_keys, demand.forecast_product_demand])
 def test_more_rows_are_dealt_to_more_tasks(spark, store, monkeypatch, capsys, query):
     monkeypatch.setattr(keys, "ROWS_A_TASK", 10)
     assert ", 26), REPARTITION_BY_NUM" in plan(query(spark, store), capsys)

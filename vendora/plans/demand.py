@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date
+from ..operators.keys import tasks_for
 from ..sources.store import Store, conform
 
 LEVEL_RATE, SEASON_RATE = 0.2, 0.1
@@ -41,9 +42,11 @@ def forecast_product_demand(spark: SparkSession, store_dir: str, first="2023-01-
     month, however often it sells.
     """
     store, start = Store(spark, store_dir), as_date(first)
-    orders = store.orders.where("status <> 'cancelled'").select("order_id", "order_date")
+    tasks = tasks_for(store.items)
+    orders = store.orders.where("status <> 'cancelled'").select("order_id", "order_date").repartition(tasks, "order_id")
     nth = ((F.year("order_date") - start.year) * 12 + F.month("order_date") - start.month + 1).alias("t")
-    monthly = (store.items.select("order_id", "product_id", "quantity").join(orders, "order_id")
+    monthly = (store.items.select("order_id", "product_id", "quantity").repartition(tasks, "order_id")
+               .join(orders, "order_id")
                .groupBy("product_id", nth).agg(F.sum("quantity").alias("units")))
     history = monthly.groupBy("product_id").agg(
         F.map_from_entries(F.collect_list(F.struct("t", "units"))).alias("by_month")).select(
