@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from store_fixture import CATEGORIES, D, write_store
 from vendora.operators.dimensions import CUSTOMER_DIM, PRODUCT_DIM
 from vendora.plans import dimension_changes, star, warehouse
 from vendora.sources.store import Store
@@ -35,6 +36,25 @@ def test_second_load_adds_nothing(spark, tiny_dir):
         assert dim.where("is_current").groupBy(spec.key).count().where("count > 1").count() == 0
 
 
+def test_reload_looks_up_keys_of_new_lines_only(spark, monkeypatch):
+    day, now = dt.date(2024, 3, 1), dt.datetime(2024, 3, 1)
+    tables = {"categories": CATEGORIES, "customers": [(1, "Ana", None, "Braga", "SP", day)],
+              "products": [(5, "lamp", 1, D("3.00"), 9)],
+              "store_orders": [(n, 1, day, "delivered", None, now) for n in (1, 2)],
+              "order_items": [(10, 1, 5, 2, D("3.00")), (11, 2, 5, 1, D("3.00"))]}
+    first = Store(spark, write_store(spark, tables | {"order_items": tables["order_items"][:1]}))
+    both, wh, looked_up = Store(spark, write_store(spark, tables)), fresh_warehouse(spark), []
+    attach = warehouse.attach_keys
+
+    def watched(staged, *rest):
+        looked_up.append(sorted(r.item_id for r in staged.collect()))
+        return attach(staged, *rest)
+
+    monkeypatch.setattr(warehouse, "attach_keys", watched)
+    added = [warehouse.load_warehouse_run(spark, store, wh, "2026-01-01")["facts_added"] for store in (first, both, both)]
+    assert added == [1, 1, 0] and looked_up == [[10], [11], []]
+
+
 def test_reload_after_price_history_adds_nothing(spark, tiny_dir):
     staged = Store(spark, tiny_dir)
     got = warehouse.load_fact_sales(spark, tiny_dir)
