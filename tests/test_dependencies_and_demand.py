@@ -38,6 +38,21 @@ def test_every_minimal_set_is_found(spark, seed):
     assert set(found) == all_dependencies(columns, rows) and len(found) == len(set(found))
 
 
+def test_parts_of_the_rows_rule_out_most_sets(spark):
+    rng, columns = random.Random(3), ["id", "a", "b", "c"]
+    rows = [(n, a, rng.randrange(400), 3 * a) for n in range(20_000) for a in [rng.randrange(400)]]
+    frame = spark.createDataFrame(rows, "id long, a long, b long, c long")
+    counted = []
+
+    def count(sets):
+        counted.extend(sets)
+        return dependencies.count_combinations(frame, sets)
+
+    found = dependencies.minimal_dependencies(columns, count, lambda sets: dependencies.count_in_parts(frame, sets))
+    assert set(found) == all_dependencies(columns, rows) and len(found) == len(set(found))
+    assert len(counted) == 5 and set(counted) == {frozenset(s) for s in (columns, ["id"], "a", "c", "ac")}
+
+
 def test_forecasts_equal_a_plain_loop(spark, tiny_dir):
     units = defaultdict(lambda: [0] * 36)
     for product, t, quantity in duckdb_rows(tiny_dir, """
