@@ -72,6 +72,22 @@ def test_calendar_join_is_broadcast(spark, tiny_dir):
     assert "BroadcastHashJoin" in formatted(found)
 
 
+def test_customers_stay_where_they_are_when_a_day_is_staged(spark):
+    from vendora.plans.star import named_orders
+
+    orders = spark.createDataFrame([(1, 7, None, "approved", None), (2, 8, None, "approved", None)],
+                                   "order_id long, customer_id long, order_date date, status string, total decimal(10,2)")
+    customers = spark.createDataFrame([(7, "Ana"), (9, "Rui")], "customer_id long, name string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        named = named_orders(orders, customers)
+        assert "SortMergeJoin" not in formatted(named)
+        assert [(r.order_id, r.customer_name) for r in named.collect()] == [(1, "Ana")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_members_are_reduced_by_hash_before_the_shuffle(spark, tiny_dir):
     from vendora.operators.dimensions import CUSTOMER_DIM, one_per_key
     from vendora.sources.store import Store
