@@ -88,6 +88,25 @@ def test_customers_stay_where_they_are_when_a_day_is_staged(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_lines_stay_where_they_are_for_products_and_meet_customers_last(spark, tiny_dir, tmp_path):
+    from vendora.sources.store import Store
+
+    wh = warehouse.Warehouse(spark, str(tmp_path))
+    customers, products = (spark.range(9).selectExpr(f"id AS {m}_id", f"id AS {m}_sk", "id > 1 AS is_current")
+                           for m in ("customer", "product"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = warehouse.staged_lines(Store(spark, tiny_dir), "2026-01-01")
+        joins = re.findall(r"SortMergeJoin \[(\w+)#", lines._jdf.queryExecution().sparkPlan().toString())
+        assert joins[:2] == ["customer_id", "product_id"]
+        keyed = warehouse.attach_keys(lines, customers, products, warehouse.ensure_calendar(wh))
+        joins = re.findall(r"BroadcastHashJoin \[(\w+)#", keyed._jdf.queryExecution().sparkPlan().toString())
+        assert "product_id" in joins
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_members_are_reduced_by_hash_before_the_shuffle(spark, tiny_dir):
     from vendora.operators.dimensions import CUSTOMER_DIM, one_per_key
     from vendora.sources.store import Store
