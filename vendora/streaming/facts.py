@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators.dimensions import CUSTOMER_DIM, PRODUCT_DIM
 from ..operators.keys import next_keys
-from ..plans.warehouse import (Warehouse, ensure_calendar, load_members, resolve_keys, stage,
-                               staged_lines)
+from ..plans.warehouse import (Warehouse, beside_lines, ensure_calendar, load_members, resolve_keys,
+                               stage, staged_lines)
 from ..sources.journal import report
 from ..sources.schemas import WAREHOUSE_SCHEMAS
 from ..sources.store import Store, conform
@@ -67,7 +67,7 @@ def stream_fact_append(spark: SparkSession, store_dir: str, as_of="2026-01-01",
     report(spark, fact_path, "stream_fact_append", fact=fact_path)
     fact = read_table(spark, fact_path, fact_ddl)
     c = customers.select("customer_sk", "customer_id")
-    p = products.select("product_sk", "product_id")
+    p = beside_lines(products.select("product_sk", "product_id"))
     return conform(fact.join(c, "customer_sk").join(p, "product_sk"),
                    "order_id bigint, customer_id bigint, product_id bigint, date_sk int, "
                    "quantity int, amount decimal(10,2)")
