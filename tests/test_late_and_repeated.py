@@ -132,3 +132,23 @@ def test_a_load_that_stopped_half_way_runs_again_without_duplicates(spark, tmp_p
             (1, "2025-07-01", "Lima", "SP"), (1, "2025-07-01", "Lima", "SP"), (2, "2025-08-01", None, "RJ")]
     days = read_table(spark, f"{root}/calendar", "date date").collect()
     assert len(set(days)) == len(days) and {day("2025-06-01"), day("2025-05-05")} <= {r.date for r in days}
+
+
+def test_order_lines_are_read_once_for_all_runs(spark, tmp_path, monkeypatch):
+    folder = write_store(spark, {
+        "categories": CATEGORIES, "customers": [CUSTOMER], "products": [PRODUCT],
+        "store_orders": [(n, 1, day("2025-05-05"), "delivered", D("1.00"), ts(f"2025-0{n}-03 00:00:00")) for n in (6, 7, 8)],
+        "order_items": [(n, n, 5, 1, D("2.00")) for n in (6, 7, 8)]})
+    reads = []
+
+    class Watched(arrivals.Store):
+        @property
+        def items(self):
+            reads.append(1)
+            return super().items
+
+    monkeypatch.setattr(arrivals, "Store", Watched)
+    rows = arrivals.load_warehouse_as_arrived(spark, folder, last="2025-09-01", out_dir=str(tmp_path)).collect()
+    assert sorted((r.order_id, str(r.loaded_on)) for r in rows) == [
+        (6, "2025-07-01"), (7, "2025-08-01"), (8, "2025-09-01")]
+    assert len(reads) == 1

@@ -27,9 +27,9 @@ from ..operators.latest import latest_per_key
 from ..sources.journal import report
 from ..sources.schemas import WAREHOUSE_SCHEMAS
 from ..sources.store import Store, conform
-from ..sources.tables import BATCH, append_table, read_table, write_batch
+from ..sources.tables import BATCH, append_table, read_table, table_exists, write_batch, write_table
 from ..sources.workspace import new_run_folder
-from .warehouse import date_dimension, monthly_runs
+from .warehouse import beside_lines, date_dimension, monthly_runs
 
 STAGING = ("item_id bigint, order_id bigint, customer_id bigint, product_id bigint, "
            "order_date date, quantity int, amount decimal(10,2)")
@@ -79,18 +79,40 @@ def open_versions(spark: SparkSession, root: str, member: str, known: DataFrame,
     return _current(_earlier(spark, path, ddl, batch + 1), key, since)
 
 
-def load_arrived(spark: SparkSession, store: Store, root: str, as_of: dt.date) -> None:
-    """One run: stage what arrived and isn't loaded, open versions, extend the calendar, append facts."""
-    batch = int(f"{as_of:%Y%m%d}")
-    orders = store.orders.where(
-        (F.col("status") == "delivered") & (F.col("created_at") < F.lit(as_of).cast("timestamp_ntz"))
-    ).select("order_id", "customer_id", "order_date") \
+def lines_by_run(store: Store, root: str, runs: list[dt.date]) -> DataFrame:
+    """Delivered lines that no completed run has loaded, in a folder for the first of ``runs`` to see them.
+
+    The lines meet their orders once for all runs, instead of once for each.
+    """
+    spark, numbers = store.spark, [int(f"{run:%Y%m%d}") for run in runs]
+    first = F.coalesce(*[F.when(F.col("created_at") < F.lit(run).cast("timestamp_ntz"), number)
+                         for run, number in zip(runs, numbers)])
+    orders = store.orders.where("status = 'delivered'").withColumn(BATCH, first).where(F.col(BATCH).isNotNull()) \
+        .select("order_id", "customer_id", "order_date", BATCH) \
         .join(store.customers.select("customer_id"), "customer_id", "left_semi")
     products = store.products.join(store.categories.select("category_id"), "category_id", "left_semi")
-    loaded = _earlier(spark, f"{root}/fact", FACT, batch).select("item_id")
-    lines = store.items.join(loaded, "item_id", "left_anti").join(orders, "order_id") \
-        .join(products.select("product_id"), "product_id", "left_semi") \
+    lines = store.items.join(orders, "order_id") \
+        .join(beside_lines(products.select("product_id")), "product_id", "left_semi") \
         .withColumn("amount", line_value())
+    if table_exists(spark, f"{root}/fact"):
+        loaded = read_table(spark, f"{root}/fact", f"{FACT}, {BATCH} int").where(~F.col(BATCH).isin(numbers)) \
+            .select("item_id", F.col(BATCH).alias("loaded_by"))
+        lines = lines.join(loaded, (lines.item_id == loaded.item_id) & (F.col("loaded_by") < F.col(BATCH)), "left_anti")
+    path, ddl = new_run_folder(spark, "lines_by_run"), f"{STAGING}, {BATCH} int"
+    write_table(conform(lines, ddl), path, partition_by=[BATCH])
+    return read_table(spark, path, ddl)
+
+
+def load_arrived(spark: SparkSession, store: Store, root: str, as_of: dt.date,
+                 arrived: DataFrame | None = None) -> None:
+    """One run: stage what arrived and isn't loaded, open versions, extend the calendar, append facts.
+
+    Several runs in a row can share ``arrived``, the result of ``lines_by_run`` for all of them.
+    """
+    batch = int(f"{as_of:%Y%m%d}")
+    if arrived is None:
+        arrived = lines_by_run(store, root, [as_of])
+    lines = arrived.where(F.col(BATCH) == batch)
     write_batch(conform(lines, STAGING), f"{root}/staging", batch)
     staged = read_table(spark, f"{root}/staging/{BATCH}={batch}", STAGING)
 
@@ -108,7 +130,7 @@ def load_arrived(spark: SparkSession, store: Store, root: str, as_of: dt.date) -
         write_batch(days.coalesce(1), f"{root}/calendar", batch)
 
     facts = staged.join(customers.select("customer_id", "customer_since"), "customer_id") \
-        .join(prices.select("product_id", "product_since"), "product_id") \
+        .join(beside_lines(prices.select("product_id", "product_since")), "product_id") \
         .withColumn("loaded_on", F.lit(as_of))
     write_batch(conform(facts, FACT), f"{root}/fact", batch)
 
@@ -124,16 +146,17 @@ def load_warehouse_as_arrived(spark: SparkSession, store_dir: str, first="2025-0
     store = Store(spark, store_dir)
     root = (out_dir or new_run_folder(spark, "load_as_arrived")).rstrip("/")
     done = {r.as_of for r in read_table(spark, f"{root}/progress", "as_of date").collect()}
-    for as_of in monthly_runs(first, last):
-        if as_of not in done:
-            load_arrived(spark, store, root, as_of)
-            append_table(spark.range(0, 1, 1, 1).select(F.lit(as_of).alias("as_of")), f"{root}/progress")
+    pending = [run for run in monthly_runs(first, last) if run not in done]
+    arrived = lines_by_run(store, root, pending) if pending else None
+    for as_of in pending:
+        load_arrived(spark, store, root, as_of, arrived)
+        append_table(spark.range(0, 1, 1, 1).select(F.lit(as_of).alias("as_of")), f"{root}/progress")
     report(spark, f"{root}/fact", "load_warehouse_as_arrived", warehouse=root)
     fact = read_table(spark, f"{root}/fact", FACT)
     customers = read_table(spark, f"{root}/customer_versions", VERSIONS["customer"])
     prices = read_table(spark, f"{root}/product_versions", VERSIONS["product"])
     result = fact.join(customers, ["customer_id", "customer_since"]) \
-        .join(prices, ["product_id", "product_since"])
+        .join(beside_lines(prices), ["product_id", "product_since"])
     return conform(result, "order_id bigint, customer_id bigint, product_id bigint, "
                            "order_date date, loaded_on date, city string, state string, "
                            "list_price decimal(10,2), quantity int, amount decimal(10,2)")
