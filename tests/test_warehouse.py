@@ -55,6 +55,21 @@ def test_reload_looks_up_keys_of_new_lines_only(spark, monkeypatch):
     assert added == [1, 1, 0] and looked_up == [[10], [11], []]
 
 
+@pytest.mark.parametrize("load,member", [(warehouse.load_customer_dimension, "customer_id"),
+                                         (warehouse.load_product_dimension, "product_id")])
+def test_both_loads_of_a_dimension_share_one_staging(spark, monkeypatch, load, member):
+    day, now = dt.date(2023, 1, 1), dt.datetime(2025, 3, 1)
+    folder = write_store(spark, {
+        "categories": CATEGORIES, "customers": [(n, "Ana", None, "Braga", "SP", day) for n in (1, 2)],
+        "products": [(n, "lamp", 1, D("3.00"), 9) for n in (1, 2)],
+        "store_orders": [(1, 1, dt.date(2025, 1, 1), "delivered", None, now), (2, 2, dt.date(2024, 12, 31), "delivered", None, now)],
+        "order_items": [(10, 1, 1, 2, D("3.00")), (11, 2, 2, 1, D("3.00"))]})
+    stage, staged = warehouse.stage, []
+    monkeypatch.setattr(warehouse, "stage", lambda *a, **k: staged.append(1) or stage(*a, **k))
+    versions = {r[member]: (r[0], r["valid_from"]) for r in load(spark, folder).collect()}
+    assert versions == {2: (1, dt.date(2025, 1, 1)), 1: (2, dt.date(2026, 1, 1))} and len(staged) == 1
+
+
 def test_reload_after_price_history_adds_nothing(spark, tiny_dir):
     staged = Store(spark, tiny_dir)
     got = warehouse.load_fact_sales(spark, tiny_dir)
