@@ -88,7 +88,7 @@ def test_customers_stay_where_they_are_when_a_day_is_staged(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-def test_lines_stay_where_they_are_for_products_and_meet_customers_last(spark, tiny_dir, tmp_path):
+def test_lines_stay_where_they_are_for_products_and_meet_customers_last(spark, tiny_dir, tmp_path, monkeypatch):
     from vendora.sources.store import Store
 
     wh = warehouse.Warehouse(spark, str(tmp_path))
@@ -98,8 +98,15 @@ def test_lines_stay_where_they_are_for_products_and_meet_customers_last(spark, t
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         lines = warehouse.staged_lines(Store(spark, tiny_dir), "2026-01-01")
-        joins = re.findall(r"SortMergeJoin \[(\w+)#", lines._jdf.queryExecution().sparkPlan().toString())
+        plan = lines._jdf.queryExecution().sparkPlan().toString()
+        assert re.findall(r"SortMergeJoin \[(\w+)#", plan)[:2] == ["customer_id", "order_id"]
+        assert re.findall(r"BroadcastHashJoin \[(\w+)#", plan) == ["product_id"]
+        with monkeypatch.context() as patch:
+            patch.setattr(warehouse, "FEW_PRODUCTS", 0)
+            many = warehouse.staged_lines(Store(spark, tiny_dir), "2026-01-01")
+        joins = re.findall(r"SortMergeJoin \[(\w+)#", many._jdf.queryExecution().sparkPlan().toString())
         assert joins[:2] == ["customer_id", "product_id"]
+        assert many.exceptAll(lines).count() == 0 and many.count() == lines.count()
         keyed = warehouse.attach_keys(lines, customers, products, warehouse.ensure_calendar(wh))
         joins = re.findall(r"BroadcastHashJoin \[(\w+)#", keyed._jdf.queryExecution().sparkPlan().toString())
         assert "product_id" in joins
