@@ -55,6 +55,27 @@ def test_reload_looks_up_keys_of_new_lines_only(spark, monkeypatch):
     assert added == [1, 1, 0] and looked_up == [[10], [11], []]
 
 
+def test_new_facts_are_checkpointed_once_and_numbered_before_rejected_lines(spark, monkeypatch):
+    now, days = dt.datetime(2024, 3, 1), [dt.date(2024, 3, 1), dt.date(2022, 3, 1), dt.date(2024, 3, 2)]
+    store = Store(spark, write_store(spark, {
+        "categories": CATEGORIES, "customers": [(1, "Ana", None, "Braga", "SP", days[0])],
+        "products": [(5, "lamp", 1, D("3.00"), 9)],
+        "store_orders": [(n, 1, day, "delivered", None, now) for n, day in enumerate(days)],
+        "order_items": [(10 + n, n, 5, 1, D("3.00")) for n in range(3)]}))
+    wh = fresh_warehouse(spark)
+    staged = warehouse.stage(store, wh, "2026-01-01")
+    warehouse.ensure_calendar(wh)
+    for spec in (CUSTOMER_DIM, PRODUCT_DIM):
+        warehouse.load_members(wh, staged, spec, "2026-01-01")
+    frame, calls = type(staged), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, eager=True: calls.append(1) or checkpoint(self, eager))
+    added, rejected = warehouse.load_facts(wh, staged, "2026-01-01")
+    assert len(calls) == 1 and added == 2
+    assert [tuple(r) for r in wh.fact().orderBy("sale_sk").select("sale_sk", "item_id").collect()] == [(1, 10), (2, 12)]
+    assert [(r.item_id, r.customer_id, r.order_date) for r in rejected.collect()] == [(11, 1, days[1])]
+
+
 @pytest.mark.parametrize("load,member", [(warehouse.load_customer_dimension, "customer_id"),
                                          (warehouse.load_product_dimension, "product_id")])
 def test_both_loads_of_a_dimension_share_one_staging(spark, monkeypatch, load, member):

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dimensions import CUSTOMER_DIM, PRODUCT_DIM
-from ..operators.keys import next_keys
-from ..plans.warehouse import (Warehouse, beside_lines, ensure_calendar, load_members, resolve_keys,
+from ..plans.warehouse import (Warehouse, beside_lines, ensure_calendar, keyed_lines, load_members,
                                stage, staged_lines)
 from ..sources.journal import report
 from ..sources.schemas import WAREHOUSE_SCHEMAS
@@ -48,10 +47,9 @@ def stream_fact_append(spark: SparkSession, store_dir: str, as_of="2026-01-01",
 
     def append_batch(lines: DataFrame, batch_id: int) -> None:
         attributed = staged_lines(store.with_items(lines), as_of)
-        found, missing = resolve_keys(attributed, customers, products, calendar)
         base = wh.max_key("fact_sales", "sale_sk", read_table(spark, fact_path, fact_ddl))
-        keyed = next_keys(found, ["order_id", "product_id", "quantity", "amount"], "sale_sk",
-                          existing=wh.key_frame("sale_sk", base)).withColumns({
+        keyed, missing = keyed_lines(attributed, customers, products, calendar, wh.key_frame("sale_sk", base))
+        keyed = keyed.withColumns({
             "loaded_on": F.lit(None).cast("date"),
             "sale_month": F.floor(F.col("date_sk") / 100).cast("int")})
         wh.record_max_key("fact_sales", base + keyed.count())
