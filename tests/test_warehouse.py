@@ -91,6 +91,13 @@ def test_both_loads_of_a_dimension_share_one_staging(spark, monkeypatch, load, m
     assert versions == {2: (1, dt.date(2025, 1, 1)), 1: (2, dt.date(2026, 1, 1))} and len(staged) == 1
 
 
+def test_written_tables_are_compressed_well(spark, tmp_path):
+    from vendora.sources.tables import write_table
+
+    write_table(spark.range(9), str(tmp_path / "t"))
+    assert list((tmp_path / "t").glob("*.zstd.parquet"))
+
+
 def test_reload_after_price_history_adds_nothing(spark, tiny_dir):
     staged = Store(spark, tiny_dir)
     got = warehouse.load_fact_sales(spark, tiny_dir)
