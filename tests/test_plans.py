@@ -141,3 +141,16 @@ def test_newest_first_numbering(spark, tiny_dir):
         groups.setdefault(r.customer_id, []).append((r.order_date, r.order_id, r.seq))
     for orders in groups.values():
         assert [o[2] for o in sorted(orders, reverse=True)] == list(range(1, len(orders) + 1))
+
+
+def test_lines_stay_where_they_are_when_a_month_is_reconciled(spark, tiny_dir):
+    from vendora.plans.star import operational_revenue_by_category
+    from vendora.sources.store import Store
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        revenue = operational_revenue_by_category(Store(spark, tiny_dir), 2024, 1)
+        assert re.search(r"BroadcastHashJoin \[order_id#", revenue._jdf.queryExecution().sparkPlan().toString())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
